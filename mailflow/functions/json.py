@@ -59,8 +59,14 @@ def body_text(data: Column | str) -> Column:
 
 
 def json_elements(text: Column) -> Column:
-    """Element texts of a JSON array; NULL when the text is not a JSON array."""
-    return F.from_json(text, T.ArrayType(T.StringType()))
+    """Element texts of a JSON array; NULL unless the text is exactly one JSON array.
+
+    The text is parsed wrapped in brackets as an array of arrays, in one
+    pass: one JSON array gives exactly one inner array, while a bare object,
+    text after the array or a second value give something else.
+    """
+    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.ArrayType(T.StringType())))
+    return F.when(F.size(wrapped) == 1, wrapped[0])
 
 
 def event_fields(element: Column) -> Column:
