@@ -47,7 +47,7 @@ from mailflow.operators.verify import land_batches, quarantine, request_fields,
 from mailflow.plans.report import ReportRun
 from mailflow.schemas import DAILY_COLUMNS, DAILY_SCHEMA, LANDING_COLUMNS, LANDING_SCHEMA, QUARANTINE_SCHEMA
 from mailflow.sources.daily import read_daily, replace_shards, write_daily
-from mailflow.sources.landing import read_landing, with_partition_time, write_landing
+from mailflow.sources.landing import read_landing, spread_scan, with_partition_time, write_landing
 from mailflow.sources.requests import read_keys, read_requests_table, write_quarantine
 from mailflow.sources.workspace import new_work_dir
 
@@ -65,7 +65,7 @@ def table(tables_dir: str, name: str) -> str:
 
 
 def landing_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_landing(spark, table(tables_dir, "mail_landing"))
+    return spread_scan(read_landing(spark, table(tables_dir, "mail_landing")))
 
 
 def daily_of(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,15 +154,19 @@ def merge_landing_into_daily(
 ) -> DataFrame:
     """Upsert landing into the daily table: rebuilt shards replace theirs, others stay.
 
-    The daily table is first written partitioned by ``event_date`` at the
-    output path (a table that is already partitioned there is used as it
-    is), then shards ``first``..``last`` are replaced from landing.
+    With ``output`` naming an existing daily table partitioned by
+    ``event_date``, only the shards ``first``..``last`` are replaced there.
+    Without it, the merged table is written to a fresh folder in one job:
+    the stored shards outside the range plus the rebuilt ones.
     """
-    path = output or new_work_dir(spark, "daily")
-    if output is None:
-        write_daily(daily_of(spark, tables_dir), path)
     shards = rebuild_days(landing_of(spark, tables_dir), first, last, refresh)
-    replace_shards(spark, shards, path, _days(first, last))
+    if output is not None:
+        replace_shards(spark, shards, output, _days(first, last))
+        return read_daily(spark, output)
+    path = new_work_dir(spark, "daily")
+    stored = daily_of(spark, tables_dir)
+    kept = stored.where(~F.col("event_date").between(F.lit(first), F.lit(last)) | F.col("event_date").isNull())
+    write_daily(kept.select(*DAILY_COLUMNS).unionByName(shards), path)
     return read_daily(spark, path)
 
 

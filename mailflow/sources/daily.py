@@ -36,9 +36,18 @@ def shard_range(daily: DataFrame, first: date | None, last: date | None) -> Data
     return daily
 
 
+def _by_shard(rows: DataFrame) -> DataFrame:
+    """Group rows by shard before a partitioned write, so each shard gets few files.
+
+    A rebalance lets adaptive execution split an oversized shard across
+    tasks and merge small ones, instead of one task per shard.
+    """
+    return rows.hint("rebalance", "event_date")
+
+
 def write_daily(daily: DataFrame, path: str) -> None:
     """Write a whole daily table, one folder per shard (replacing ``path``)."""
-    daily.select(*DAILY_COLUMNS).write.mode("overwrite").partitionBy("event_date").parquet(path)
+    _by_shard(daily.select(*DAILY_COLUMNS)).write.mode("overwrite").partitionBy("event_date").parquet(path)
 
 
 def replace_shards(spark: SparkSession, shards: DataFrame, path: str, days: Iterable[date]) -> list[date]:
@@ -53,7 +62,7 @@ def replace_shards(spark: SparkSession, shards: DataFrame, path: str, days: Iter
     wanted = sorted(set(days))
     observed = Observation("written_shards")
     rows = shards.select(*DAILY_COLUMNS).where(F.col("event_date").isin(*wanted))
-    rows = rows.observe(observed, F.collect_set("event_date").alias("days"))
+    rows = _by_shard(rows.observe(observed, F.collect_set("event_date").alias("days")))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
