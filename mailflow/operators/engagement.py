@@ -144,19 +144,37 @@ def engagement_pairs(
     )
 
 
-def click_ranking(pairs: DataFrame, summary: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
-    """Clicks and distinct clickers per campaign and URL path, with summary labels.
+BASE_KEYS = ("event", "date", "days", "url_path", "email")
+
+
+def engagement_base(pairs: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+    """Pairs reduced to one row per (keys, id, kind, date, age, URL path, address).
+
+    ``n`` counts the pairs; ``query_min`` and ``query_max`` bound their URL
+    queries. Every series and the link ranking are functions of these rows,
+    so a report computes them once (one scan, one shuffle) and reads them
+    for each figure.
+    """
+    return pairs.groupBy(*keys, ID, *BASE_KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("url_query").alias("query_min"),
+        F.max("url_query").alias("query_max"),
+    )
+
+
+def click_ranking(base: DataFrame, summary: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+    """Clicks and distinct clickers per campaign and URL path, from ``engagement_base`` rows.
 
     A NULL path is its own group; ``url_query`` is the greatest query of the
     group. Every summary row of the id labels the group. Not sorted.
     """
     extra = [k for k in keys if k != "cutoff"]
     links = (
-        pairs.where(F.col("event") == F.lit("click"))
+        base.where(F.col("event") == F.lit("click"))
         .groupBy(*keys, ID, "url_path")
         .agg(
-            F.max("url_query").alias("url_query"),
-            F.count(F.lit(1)).alias("count"),
+            F.max("query_max").alias("url_query"),
+            F.sum("n").alias("count"),
             F.count_distinct("email").alias("uu"),
         )
     )
@@ -207,15 +225,15 @@ def window_profile(scan: DataFrame, campaigns: DataFrame, cfg: ReportConfig = Re
 
 
 def approx_reach(
-    pairs: DataFrame, campaigns: DataFrame, keys: Sequence[str] = RUN_KEYS, rsd: float = 0.01
+    base: DataFrame, campaigns: DataFrame, keys: Sequence[str] = RUN_KEYS, rsd: float = 0.01
 ) -> DataFrame:
     """Campaign rows with exact open and click counts and approximate distinct recipients.
 
     Uses HyperLogLog++ (``approx_count_distinct``), whose partial aggregates
     have a fixed size per group however large the audience.
     """
-    per_kind = pairs.groupBy(*keys, ID, "event").agg(
-        F.count(F.lit(1)).alias("count"), F.approx_count_distinct("email", rsd).alias("uu")
+    per_kind = base.groupBy(*keys, ID, "event").agg(
+        F.sum("n").alias("count"), F.approx_count_distinct("email", rsd).alias("uu")
     )
     wide = per_kind.groupBy(*keys, ID).agg(
         *[F.max(F.when(F.col("event") == k, F.col("count"))).alias(f"{k}_count") for k in ENGAGEMENT_KINDS],
@@ -252,18 +270,20 @@ def _running(rows: DataFrame, groups: Sequence[str], firsts: DataFrame) -> DataF
 SERIES_COLUMNS = ("event", "url_path", "url_query", "date", "days", "count", "uu", "total_count", "total_uu")
 
 
-def kind_series(pairs: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+def kind_series(base: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
     """Per (id, kind, report date, age): count, distinct recipients and running totals.
 
+    Input rows come from ``engagement_base``.
+
     Totals are over all pairs of the id and kind dated on or before the row's
     date, whatever their age. ``url_path`` and ``url_query`` are ''.
     """
     groups = [*keys, ID, "event"]
-    daily = pairs.groupBy(*groups, "date", "days").agg(
-        F.count(F.lit(1)).alias("count"), F.count_distinct("email").alias("uu")
+    daily = base.groupBy(*groups, "date", "days").agg(
+        F.sum("n").alias("count"), F.count_distinct("email").alias("uu")
     )
     firsts = (
-        pairs.where(F.col("email").isNotNull())
+        base.where(F.col("email").isNotNull())
         .groupBy(*groups, "email")
         .agg(F.min("date").alias("date"))
         .groupBy(*groups, "date")
@@ -273,17 +293,19 @@ def kind_series(pairs: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
     return out.select(*keys, ID, "event", F.lit("").alias("url_path"), F.lit("").alias("url_query"), *SERIES_COLUMNS[3:])
 
 
-def link_series(pairs: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+def link_series(base: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
     """Per (id, clicked URL path, report date, age): the same figures, labelled 'click_detail'.
 
     A NULL path is its own group; ``url_query`` is the least query of the row.
     """
-    clicks = pairs.where(F.col("event") == F.lit("click"))
+    clicks = base.where(F.col("event") == F.lit("click"))
     groups = [*keys, ID, "url_path"]
+    # Base rows are unique per address within (id, path, date, age), so
+    # counting non-NULL addresses counts distinct clickers.
     daily = clicks.groupBy(*groups, "date", "days").agg(
-        F.min("url_query").alias("url_query"),
-        F.count(F.lit(1)).alias("count"),
-        F.count_distinct("email").alias("uu"),
+        F.min("query_min").alias("url_query"),
+        F.sum("n").alias("count"),
+        F.count("email").alias("uu"),
     )
     firsts = (
         clicks.where(F.col("email").isNotNull())
@@ -296,10 +318,10 @@ def link_series(pairs: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
     return out.select(*keys, ID, F.lit("click_detail").alias("event"), *SERIES_COLUMNS[1:])
 
 
-def event_detail(pairs: DataFrame, summary: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+def event_detail(base: DataFrame, summary: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
     """Per-kind and per-link series stacked and labelled by every summary row of the id."""
     extra = [k for k in keys if k != "cutoff"]
-    series = kind_series(pairs, keys).unionByName(link_series(pairs, keys)).drop("cutoff")
+    series = kind_series(base, keys).unionByName(link_series(base, keys)).drop("cutoff")
     labels = summary.select(*extra, "issue_date", ID, NAME)
     return series.join(labels, [*extra, ID]).select(*extra, "issue_date", ID, NAME, *SERIES_COLUMNS)
 
@@ -315,7 +337,7 @@ def detail_order() -> list:
     ]
 
 
-def approx_kind_series(pairs: DataFrame, keys: Sequence[str] = RUN_KEYS, lg_k: int = 14) -> DataFrame:
+def approx_kind_series(base: DataFrame, keys: Sequence[str] = RUN_KEYS, lg_k: int = 14) -> DataFrame:
     """``kind_series`` with approximate distinct recipients, daily and running.
 
     Each (id, kind, date, age) row keeps an HLL sketch of its recipients;
@@ -323,8 +345,8 @@ def approx_kind_series(pairs: DataFrame, keys: Sequence[str] = RUN_KEYS, lg_k: i
     row stays fixed however large the audience.
     """
     groups = [*keys, ID, "event"]
-    daily = pairs.groupBy(*groups, "date", "days").agg(
-        F.count(F.lit(1)).alias("count"), F.hll_sketch_agg("email", lg_k).alias("_sketch")
+    daily = base.groupBy(*groups, "date", "days").agg(
+        F.sum("n").alias("count"), F.hll_sketch_agg("email", lg_k).alias("_sketch")
     )
     w = Window.partitionBy(*groups).orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     out = daily.withColumn("total_count", F.sum("count").over(w)).withColumn(

@@ -187,7 +187,7 @@ def click_ranking_from_landing(
 ) -> DataFrame:
     """Rebuild December shards from landing, merge them, and rank clicked links."""
     run = _merged_report(spark, tables_dir, now, cfg)
-    return click_ranking(run.pairs, run.labels).orderBy(*ranking_order())
+    return click_ranking(run.base, run.labels).orderBy(*ranking_order())
 
 
 def event_detail_from_landing(
@@ -195,7 +195,7 @@ def event_detail_from_landing(
 ) -> DataFrame:
     """Rebuild December shards from landing, merge them, and build the daily event detail."""
     run = _merged_report(spark, tables_dir, now, cfg)
-    return event_detail(run.pairs, run.labels).orderBy(*detail_order())
+    return event_detail(run.base, run.labels).orderBy(*detail_order())
 
 
 def event_listing_today(spark: SparkSession, tables_dir: str, now: datetime = LANDING_RUN) -> DataFrame:
@@ -310,21 +310,21 @@ def click_ranking_report(
 ) -> DataFrame:
     """Clicks and distinct clickers per campaign and URL path, sorted by clicks."""
     run = _run(spark, tables_dir, now, cfg)
-    return click_ranking(run.pairs, run.labels).orderBy(*ranking_order())
+    return click_ranking(run.base, run.labels).orderBy(*ranking_order())
 
 
 def daily_engagement(
     spark: SparkSession, tables_dir: str, now: datetime = DAILY_RUN, cfg: ReportConfig = ReportConfig()
 ) -> DataFrame:
     """Per campaign id, kind and report day: count, distinct recipients and running totals."""
-    return kind_series(_run(spark, tables_dir, now, cfg).pairs).drop("cutoff")
+    return kind_series(_run(spark, tables_dir, now, cfg).base).drop("cutoff")
 
 
 def daily_url_engagement(
     spark: SparkSession, tables_dir: str, now: datetime = DAILY_RUN, cfg: ReportConfig = ReportConfig()
 ) -> DataFrame:
     """Per campaign id, clicked URL path and report day: the same figures."""
-    return link_series(_run(spark, tables_dir, now, cfg).pairs).drop("cutoff")
+    return link_series(_run(spark, tables_dir, now, cfg).base).drop("cutoff")
 
 
 def event_detail_report(
@@ -332,7 +332,7 @@ def event_detail_report(
 ) -> DataFrame:
     """The daily event detail report, sorted."""
     run = _run(spark, tables_dir, now, cfg)
-    return event_detail(run.pairs, run.labels).orderBy(*detail_order())
+    return event_detail(run.base, run.labels).orderBy(*detail_order())
 
 
 def campaign_name_conflict_check(
@@ -356,14 +356,14 @@ def approx_campaign_reach(
 ) -> DataFrame:
     """Campaign rows with exact counts and approximate distinct openers and clickers."""
     run = _run(spark, tables_dir, now, cfg)
-    return approx_reach(run.pairs, run.campaigns).drop("cutoff")
+    return approx_reach(run.base, run.campaigns).drop("cutoff")
 
 
 def approx_daily_engagement(
     spark: SparkSession, tables_dir: str, now: datetime = DAILY_RUN, cfg: ReportConfig = ReportConfig()
 ) -> DataFrame:
     """Daily and running opens and clicks with approximate distinct recipients."""
-    return approx_kind_series(_run(spark, tables_dir, now, cfg).pairs).drop("cutoff")
+    return approx_kind_series(_run(spark, tables_dir, now, cfg).base).drop("cutoff")
 
 
 # ---------------------------------------------------------------- ingest

@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame
 
 from mailflow.config import ReportConfig
 from mailflow.operators.campaigns import RUN_KEYS, campaign_delivery, with_window_end
+from pyspark import StorageLevel
+
 from mailflow.operators.engagement import (
     campaign_summary,
     day_counts,
+    engagement_base,
     engagement_pairs,
     engagement_totals,
     first_seen,
@@ -53,3 +56,8 @@ class ReportRun:
     @cached_property
     def pairs(self) -> DataFrame:
         return engagement_pairs(self.scan, self.campaigns, self.cfg, self.keys)
+
+    @cached_property
+    def base(self) -> DataFrame:
+        """Pairs reduced by ``engagement_base``, cached (spilling to disk) for the series."""
+        return engagement_base(self.pairs, self.keys).persist(StorageLevel.MEMORY_AND_DISK)

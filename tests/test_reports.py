@@ -80,14 +80,14 @@ def test_worked_summary(worked):
 
 
 def test_worked_ranking(worked):
-    rows = [(r.url_path, r.url_query, r["count"], r.uu) for r in click_ranking(worked.pairs, worked.labels).collect()]
+    rows = [(r.url_path, r.url_query, r["count"], r.uu) for r in click_ranking(worked.base, worked.labels).collect()]
     assert sorted(rows, key=lambda r: -r[2]) == [("/p", "b=2", 3, 2), (None, None, 1, 1)]
 
 
 def test_worked_detail(worked):
     from mailflow.operators.engagement import detail_order
 
-    rows = event_detail(worked.pairs, worked.labels).orderBy(*detail_order()).collect()
+    rows = event_detail(worked.base, worked.labels).orderBy(*detail_order()).collect()
     got = [(r.event, r.url_path, r.url_query, r.date.day, r.days, r["count"], r.uu, r.total_count, r.total_uu) for r in rows]
     assert got == [
         ("open", "", "", 1, 0, 1, 1, 1, 1),
