@@ -49,15 +49,10 @@ def report_scan(daily: DataFrame, now: datetime, cfg: ReportConfig = ReportConfi
     )
 
 
-def backfill_scan(
-    spark: SparkSession, daily: DataFrame, runs: Sequence[datetime], cfg: ReportConfig = ReportConfig()
-) -> DataFrame:
-    """Rows of every run's look-back window, tagged with ``run_date`` and ``cutoff``.
+def run_shards(spark: SparkSession, runs: Sequence[datetime], cfg: ReportConfig = ReportConfig()) -> DataFrame:
+    """Table of (event_date, run_date, cutoff): every shard each run reads.
 
-    A row appears once per run whose window holds its shard. The runs are
-    matched by an equi-join on ``event_date`` against a table of (shard, run)
-    pairs whose size is fixed by the parameters (runs x window length), so it
-    is broadcast.
+    Its size is fixed by the parameters (runs x window length), not by the data.
     """
     pairs = []
     for now in runs:
@@ -71,12 +66,24 @@ def backfill_scan(
             T.StructField("cutoff", T.DateType()),
         ]
     )
-    run_days = spark.createDataFrame(pairs, schema)
-    lo = min(p[0] for p in pairs)
-    hi = max(p[0] for p in pairs)
-    rows = shard_range(daily, lo, hi)
-    return rows.join(F.broadcast(run_days), "event_date").withColumn(
-        "date", local_date("timestamp", cfg.time_zone)
+    return spark.createDataFrame(pairs, schema)
+
+
+def backfill_scan(
+    spark: SparkSession, daily: DataFrame, runs: Sequence[datetime], cfg: ReportConfig = ReportConfig()
+) -> DataFrame:
+    """Rows of every run's look-back window, tagged with ``run_date`` and ``cutoff``.
+
+    A row appears once per run whose window holds its shard, matched by an
+    equi-join on ``event_date`` with the broadcast ``run_shards`` table.
+    """
+    run_days = run_shards(spark, runs, cfg)
+    first = min(report_window(now, cfg)[0] for now in runs)
+    last = max(report_window(now, cfg)[1] for now in runs)
+    return (
+        shard_range(daily, first, last)
+        .join(F.broadcast(run_days), "event_date")
+        .withColumn("date", local_date("timestamp", cfg.time_zone))
     )
 
 

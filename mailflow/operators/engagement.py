@@ -365,3 +365,54 @@ def approx_kind_series(base: DataFrame, keys: Sequence[str] = RUN_KEYS, lg_k: in
         "total_count",
         F.hll_sketch_estimate("_running").cast("double").alias("total_uu_approx"),
     )
+
+
+def summary_state(scan: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+    """The inputs of the campaign summary as one aggregate, tagged by ``part``.
+
+    - ``k``: per (keys, id, name, kind), rows with a name: first date, count;
+    - ``e``: per (keys, id, kind, date), opens and clicks: count;
+    - ``u``: per (keys, id, kind, address), opens and clicks: first date.
+
+    All three are mergeable (min of dates, sum of counts), so state built
+    per shard can be combined into any window of shards, and a streaming
+    aggregation can keep it up to date.
+    """
+    engaged = F.col("event").isin(*ENGAGEMENT_KINDS) & F.col(ID).isNotNull()
+    null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("date")
+    parts = F.array(
+        F.when(
+            F.col(NAME).isNotNull(),
+            F.struct(F.lit("k").alias("part"), F.col(NAME).alias("name"), null_s.alias("email"), null_d.alias("day")),
+        ),
+        F.when(
+            engaged,
+            F.struct(F.lit("e").alias("part"), null_s.alias("name"), null_s.alias("email"), F.col("date").alias("day")),
+        ),
+        F.when(
+            engaged & F.col("email").isNotNull(),
+            F.struct(F.lit("u").alias("part"), null_s.alias("name"), F.col("email").alias("email"), null_d.alias("day")),
+        ),
+    )
+    tagged = scan.select(*keys, ID, "event", "date", F.explode(F.filter(parts, lambda p: p.isNotNull())).alias("p"))
+    return tagged.groupBy("p.part", *keys, ID, "p.name", "event", "p.email", "p.day").agg(
+        F.min("date").alias("first_date"), F.count(F.lit(1)).alias("n")
+    )
+
+
+STATE_KEYS = ("part", ID, "name", "event", "email", "day")
+
+
+def merge_state(state: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Combine ``summary_state`` rows that share ``keys`` and state keys."""
+    return state.groupBy(*keys, *STATE_KEYS).agg(F.min("first_date").alias("first_date"), F.sum("n").alias("n"))
+
+
+def summary_from_state(state: DataFrame, cfg: ReportConfig = ReportConfig(), keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+    """The campaign summary computed from ``summary_state`` rows."""
+    from mailflow.operators.campaigns import campaign_rows
+
+    k = state.where(F.col("part") == "k").select(*keys, ID, F.col("name").alias(NAME), "event", "first_date", "n")
+    e = state.where(F.col("part") == "e").select(*keys, ID, "event", F.col("day").alias("date"), "n")
+    u = state.where(F.col("part") == "u").select(*keys, ID, "event", "email", "first_date")
+    return campaign_summary(engagement_totals(campaign_rows(k, cfg, keys), e, u, cfg, keys), keys)

@@ -16,11 +16,12 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailflow.config import RefreshConfig, ReportConfig, report_window, utc_day
-from mailflow.operators.campaigns import ID, NAME, backfill_scan, campaign_delivery, report_scan
+from mailflow.operators.campaigns import campaign_delivery, report_scan, run_shards
 from mailflow.operators.checks import (
     campaign_name_conflicts,
     late_arrivals_by_day,
@@ -36,8 +37,11 @@ from mailflow.operators.engagement import (
     event_detail,
     kind_series,
     link_series,
+    merge_state,
     ranking_order,
+    summary_from_state,
     summary_order,
+    summary_state,
     window_profile,
 )
 from mailflow.operators.listing import LISTING_COLUMNS, event_listing
@@ -46,7 +50,8 @@ from mailflow.operators.shards import daily_lastday, daily_today, rebuild_days
 from mailflow.operators.verify import land_batches, quarantine, request_fields, verify_requests
 from mailflow.plans.report import ReportRun
 from mailflow.schemas import DAILY_COLUMNS, DAILY_SCHEMA, LANDING_COLUMNS, LANDING_SCHEMA, QUARANTINE_SCHEMA
-from mailflow.sources.daily import read_daily, replace_shards, write_daily
+from mailflow.functions.time import local_date
+from mailflow.sources.daily import read_daily, replace_shards, shard_range as read_range, write_daily
 from mailflow.sources.landing import read_landing, spread_scan, with_partition_time, write_landing
 from mailflow.sources.requests import read_keys, read_requests_table, write_quarantine
 from mailflow.sources.workspace import new_work_dir
@@ -296,13 +301,20 @@ def campaign_summary_backfill(
     """The campaign summary of every daily run from ``first`` to ``last``, in one job.
 
     Each run sees only its own look-back window; rows carry ``run_date``.
+    The summary's inputs are aggregated once per shard, then each run merges
+    the shard states of its window: raw events are read once, and only the
+    compact per-shard state is repeated for the runs sharing a shard.
     """
     runs = [
         datetime(d.year, d.month, d.day, run_time[0], run_time[1], tzinfo=UTC) for d in _days(first, last)
     ]
-    scan = backfill_scan(spark, daily_of(spark, tables_dir), runs, cfg)
-    run = ReportRun(scan, cfg, keys=("run_date", "cutoff"))
-    return run.summary
+    lo = min(report_window(now, cfg)[0] for now in runs)
+    hi = max(report_window(now, cfg)[1] for now in runs)
+    rows = read_range(daily_of(spark, tables_dir), lo, hi).withColumn("date", local_date("timestamp", cfg.time_zone))
+    # Cached so that the three parts of the state come from one scan.
+    per_shard = summary_state(rows, keys=("event_date",)).persist(StorageLevel.MEMORY_AND_DISK)
+    per_run = merge_state(per_shard.join(F.broadcast(run_shards(spark, runs, cfg)), "event_date"), ("run_date", "cutoff"))
+    return summary_from_state(per_run, cfg, keys=("run_date", "cutoff"))
 
 
 def click_ranking_report(
@@ -410,8 +422,6 @@ def ingest_requests(
     Verdicts are computed once and kept (memory, spilling to disk) for both
     writes; a failed landing write raises and fails the run.
     """
-    from pyspark import StorageLevel
-
     work = None
     if landing_path is None or quarantine_path is None:
         work = new_work_dir(spark, "ingest")

@@ -17,43 +17,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailflow.config import ReportConfig
-from mailflow.operators.campaigns import ID, NAME, campaign_rows, report_scan
-from mailflow.operators.engagement import campaign_summary, engagement_totals
-from mailflow.schemas import ENGAGEMENT_KINDS
-
-
-def summary_state(daily: DataFrame, now: datetime, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """Streaming aggregate holding the k, e and u tables, tagged by ``part``."""
-    scan = report_scan(daily, now, cfg)
-    engaged = F.col("event").isin(*ENGAGEMENT_KINDS) & F.col(ID).isNotNull()
-    null_s, null_d = F.lit(None).cast("string"), F.lit(None).cast("date")
-    parts = F.array(
-        F.when(
-            F.col(NAME).isNotNull(),
-            F.struct(F.lit("k").alias("part"), F.col(NAME).alias("name"), null_s.alias("email"), null_d.alias("day")),
-        ),
-        F.when(engaged, F.struct(F.lit("e").alias("part"), null_s.alias("name"), null_s.alias("email"), F.col("date").alias("day"))),
-        F.when(
-            engaged & F.col("email").isNotNull(),
-            F.struct(F.lit("u").alias("part"), null_s.alias("name"), F.col("email").alias("email"), null_d.alias("day")),
-        ),
-    )
-    tagged = scan.select("cutoff", ID, "event", "date", F.explode(F.filter(parts, lambda p: p.isNotNull())).alias("p"))
-    return tagged.groupBy("p.part", "cutoff", ID, "p.name", "event", "p.email", "p.day").agg(
-        F.min("date").alias("first_date"), F.count(F.lit(1)).alias("n")
-    )
-
-
-def summary_from_state(state: DataFrame, cfg: ReportConfig = ReportConfig()) -> DataFrame:
-    """The campaign summary computed from ``summary_state`` rows."""
-    k = state.where(F.col("part") == "k").select("cutoff", ID, F.col("name").alias(NAME), "event", "first_date", "n")
-    e = state.where(F.col("part") == "e").select("cutoff", ID, "event", F.col("day").alias("date"), "n")
-    u = state.where(F.col("part") == "u").select("cutoff", ID, "event", "email", "first_date")
-    return campaign_summary(engagement_totals(campaign_rows(k, cfg), e, u, cfg))
+from mailflow.operators.campaigns import report_scan
+from mailflow.operators.engagement import summary_from_state, summary_state
 
 
 def campaign_summary_stream(
@@ -75,7 +43,7 @@ def campaign_summary_stream(
             state.unpersist()
 
     writer = (
-        summary_state(daily, now, cfg)
+        summary_state(report_scan(daily, now, cfg))
         .writeStream.outputMode("complete")
         .foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
