@@ -24,6 +24,8 @@ from mailflow.config import RefreshConfig, ReportConfig, report_window, utc_day
 from mailflow.operators.campaigns import campaign_delivery, report_scan, run_shards
 from mailflow.operators.checks import (
     campaign_name_conflicts,
+    shard_changes,
+    verdicts_by_day,
     late_arrivals_by_day,
     payload_quality,
     redelivery_report,
@@ -175,6 +177,19 @@ def merge_landing_into_daily(
     return read_daily(spark, path)
 
 
+def merge_review(
+    spark: SparkSession,
+    tables_dir: str,
+    first: date = REBUILD_FIRST,
+    last: date = REBUILD_LAST,
+    refresh: RefreshConfig = RefreshConfig(),
+) -> DataFrame:
+    """Per shard ``first``..``last``: rows and ids a merge from landing would keep, drop or add."""
+    stored = read_range(daily_of(spark, tables_dir), first, last)
+    rebuilt = rebuild_days(landing_of(spark, tables_dir), first, last, refresh)
+    return shard_changes(stored, rebuilt)
+
+
 def _merged_report(spark: SparkSession, tables_dir: str, now: datetime, cfg: ReportConfig) -> ReportRun:
     merged = merge_landing_into_daily(spark, tables_dir)
     return ReportRun(report_scan(merged, now, cfg), cfg)
@@ -443,3 +458,9 @@ def ingest_requests(
         .join(landed_ids, "message_id", "left_semi")
         .select(*LANDING_COLUMNS)
     )
+
+
+def request_verdicts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC day of arrival: captured requests by verdict and accepted bytes."""
+    keys = public_keys(spark, tables_dir)
+    return verdicts_by_day(verify_requests(requests_of(spark, tables_dir), keys))
