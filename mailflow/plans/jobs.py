@@ -228,7 +228,7 @@ def event_listing_history(spark: SparkSession, tables_dir: str, output: str | No
     """Listing of every stored event, written partitioned by ``event_date``, sorted."""
     path = output or new_work_dir(spark, "listing")
     listing = event_listing(daily_of(spark, tables_dir), keep=("event_date",))
-    listing.write.mode("overwrite").partitionBy("event_date").parquet(path)
+    listing.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*LISTING_COLUMNS, "event_date").orderBy("event", "timestamp")
 
