@@ -44,7 +44,10 @@ def spread_scan(df: DataFrame) -> DataFrame:
     splits than cores and are left as they are (no shuffle). Round-robin
     repartitioning sorts rows first, so a retried task sees the same rows.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (Spark Connect) keep the scan as it is.
+        return df
+    return df.repartition(target) if splits < target else df
