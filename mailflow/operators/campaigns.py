@@ -87,12 +87,12 @@ def backfill_scan(
     )
 
 
-def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast if its measured size is within ``max_bytes``.
+def measured_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
+    """Cache ``df`` and tell whether its measured size is within ``max_bytes``.
 
-    The frame is cached and measured with one small job (row count and text
-    bytes); a frame that is too large is returned unmarked, so the join falls
-    back to a shuffle join that adaptive execution can split when skewed.
+    One small job counts rows and text bytes. Returns the cached frame and
+    the verdict, which also bounds anything derived from the frame with no
+    more rows (such as per-id aggregates of campaign rows).
     """
     df = df.persist()
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
@@ -101,7 +101,22 @@ def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> Data
         text_bytes = text_bytes + F.coalesce(F.octet_length(c), F.lit(0))
     row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(text_bytes).alias("b")).first()
     size = row["n"] * (16 + 8 * len(df.columns)) + (row["b"] or 0)
-    return F.broadcast(df) if size <= max_bytes else df
+    return df, size <= max_bytes
+
+
+def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
+    """Mark ``df`` for broadcast when a size check said so; otherwise a shuffle join it is."""
+    return F.broadcast(df) if small else df
+
+
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Mark ``df`` for broadcast if its measured size is within ``max_bytes``.
+
+    A frame that is too large is returned unmarked, so the join falls back
+    to a shuffle join that adaptive execution can split when skewed.
+    """
+    df, small = measured_small(df, max_bytes)
+    return broadcast_if(df, small)
 
 
 def kind_stats(scan: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mailflow.config import ReportConfig
 from mailflow.functions.text import url_path, url_query
-from mailflow.operators.campaigns import ID, NAME, RUN_KEYS, sized_broadcast, with_window_end
+from mailflow.operators.campaigns import ID, NAME, RUN_KEYS, broadcast_if, measured_small, sized_broadcast, with_window_end
 from mailflow.schemas import DELIVERY_KINDS, ENGAGEMENT_KINDS
 
 SUMMARY_COLUMNS = (
@@ -66,40 +66,45 @@ def first_seen(scan: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
 def engagement_totals(
     campaigns: DataFrame,
     counts: DataFrame,
-    seen: DataFrame,
+    seen: DataFrame | None,
     cfg: ReportConfig = ReportConfig(),
     keys: Sequence[str] = RUN_KEYS,
+    recipients: DataFrame | None = None,
 ) -> DataFrame:
     """Campaign rows with open and click totals and distinct recipients.
 
-    ``counts`` comes from ``day_counts`` and ``seen`` from ``first_seen``.
+    ``counts`` comes from ``day_counts`` and ``seen`` from ``first_seen``
+    (or pass ``recipients``: distinct recipients per keys, id and kind).
     Pairs of every campaign row of an id count (so two names double the
     counts); recipients are distinct over all of them. Totals are NULL, not
     0, when the id has no pair of that kind.
     """
     windows = campaigns.select(*keys, ID, F.date_add("issue_date", cfg.period_days).alias("_until"))
-    windows = sized_broadcast(windows.where(F.col(ID).isNotNull()))
+    windows, small = measured_small(windows.where(F.col(ID).isNotNull()))
+    # Everything joined below has at most two rows per campaign row, so the
+    # size check of the campaign rows bounds it too.
     pair_counts = (
-        counts.join(windows, [*keys, ID])
+        counts.join(broadcast_if(windows, small), [*keys, ID])
         .where(F.col("date") <= F.col("_until"))
         .groupBy(*keys, ID, "event")
         .agg(F.sum("n").alias("count"))
     )
-    latest = windows.groupBy(*keys, ID).agg(F.max("_until").alias("_until"))
-    recipients = (
-        seen.join(F.broadcast(latest), [*keys, ID])
-        .where(F.col("first_date") <= F.col("_until"))
-        .groupBy(*keys, ID, "event")
-        .agg(F.count(F.lit(1)).alias("uu"))
-    )
-    per_kind = pair_counts.join(recipients, [*keys, ID, "event"], "left").withColumn(
+    if recipients is None:
+        latest = windows.groupBy(*keys, ID).agg(F.max("_until").alias("_until"))
+        recipients = (
+            seen.join(F.broadcast(latest), [*keys, ID])
+            .where(F.col("first_date") <= F.col("_until"))
+            .groupBy(*keys, ID, "event")
+            .agg(F.count(F.lit(1)).alias("uu"))
+        )
+    per_kind = pair_counts.join(broadcast_if(recipients, small), [*keys, ID, "event"], "left").withColumn(
         "uu", F.coalesce("uu", F.lit(0).cast("long"))
     )
     wide = per_kind.groupBy(*keys, ID).agg(
         *[F.max(F.when(F.col("event") == k, F.col("count"))).alias(f"{k}_count") for k in ENGAGEMENT_KINDS],
         *[F.max(F.when(F.col("event") == k, F.col("uu"))).alias(f"{k}_uu") for k in ENGAGEMENT_KINDS],
     )
-    out = campaigns.join(wide, [*keys, ID], "left")
+    out = campaigns.join(broadcast_if(wide, small), [*keys, ID], "left")
     return out.select(
         *keys, *CAMPAIGN_COLUMNS, *[F.col(c).cast("long").alias(c) for c in TOTAL_COLUMNS[len(CAMPAIGN_COLUMNS):]]
     )
@@ -416,3 +421,78 @@ def summary_from_state(state: DataFrame, cfg: ReportConfig = ReportConfig(), key
     e = state.where(F.col("part") == "e").select(*keys, ID, "event", F.col("day").alias("date"), "n")
     u = state.where(F.col("part") == "u").select(*keys, ID, "event", "email", "first_date")
     return campaign_summary(engagement_totals(campaign_rows(k, cfg, keys), e, u, cfg, keys), keys)
+
+
+def run_recipients(
+    seen_by_shard: DataFrame,
+    campaigns: DataFrame,
+    runs: Sequence[tuple],
+    cfg: ReportConfig = ReportConfig(),
+) -> DataFrame:
+    """Distinct recipients per (run, id, kind) for many report runs at once.
+
+    ``seen_by_shard`` holds (event_date, id, event, email, first_date): each
+    address's first report date within one shard. ``campaigns`` holds the
+    campaign rows of every run (``run_date``, ``cutoff``, id, issue_date).
+    ``runs`` lists (run_date, first shard, cutoff) per run.
+
+    An address counts for a run when one of the run's shards saw it on or
+    before the run's last engagement day for that id. Each row gets a
+    bitmask of the runs it counts for; masks are OR-ed per address (one
+    shuffle of the address rows, not one per run) and the set bits are
+    counted per run. Runs are taken 63 at a time.
+    """
+    out = None
+    for start in range(0, len(runs), 63):
+        chunk = runs[start:start + 63]
+        part = _recipients_chunk(seen_by_shard, campaigns, chunk, cfg)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def _bit(i):
+    """The long with only bit ``i`` set (powers of two up to 2**62 are exact)."""
+    return F.pow(F.lit(2), i).cast("long")
+
+
+def _recipients_chunk(seen_by_shard: DataFrame, campaigns: DataFrame, runs: Sequence[tuple], cfg: ReportConfig) -> DataFrame:
+    n = len(runs)
+    run_dates = [r[0] for r in runs]
+    until = campaigns.where(F.col("run_date").isin(*run_dates) & F.col(ID).isNotNull()).groupBy("run_date", ID).agg(
+        F.date_add(F.max("issue_date"), cfg.period_days).alias("_until")
+    )
+    per_id = until.groupBy(ID).agg(
+        F.array(*[F.max(F.when(F.col("run_date") == F.lit(d), F.col("_until"))) for d in run_dates]).alias("_untils")
+    )
+    firsts = F.array(*[F.lit(r[1]) for r in runs])
+    lasts = F.array(*[F.lit(r[2]) for r in runs])
+
+    def counts_for(acc, i):
+        u = F.element_at(F.col("_untils"), i + 1)
+        hit = (
+            (F.col("event_date") >= F.element_at(firsts, i + 1))
+            & (F.col("event_date") <= F.element_at(lasts, i + 1))
+            & u.isNotNull()
+            & (F.col("first_date") <= u)
+        )
+        return F.when(hit, acc.bitwiseOR(_bit(i))).otherwise(acc)
+
+    indexes = F.sequence(F.lit(0), F.lit(n - 1))
+    masked = seen_by_shard.join(sized_broadcast(per_id), ID).select(
+        ID, "event", "email", F.aggregate(indexes, F.lit(0).cast("long"), counts_for).alias("_mask")
+    )
+    masks = masked.where(F.col("_mask") != 0).groupBy(ID, "event", "email").agg(F.bit_or("_mask").alias("_mask"))
+    hits = masks.select(
+        ID,
+        "event",
+        F.explode(F.filter(indexes, lambda i: F.col("_mask").bitwiseAND(_bit(i)) != 0)).alias("_run"),
+    )
+    per_run = hits.groupBy("_run", ID, "event").agg(F.count(F.lit(1)).alias("uu"))
+    run_of = F.array(*[F.struct(F.lit(r[0]).alias("run_date"), F.lit(r[2]).alias("cutoff")) for r in runs])
+    return per_run.select(
+        F.element_at(run_of, F.col("_run") + 1)["run_date"].alias("run_date"),
+        F.element_at(run_of, F.col("_run") + 1)["cutoff"].alias("cutoff"),
+        ID,
+        "event",
+        "uu",
+    )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailflow.config import RefreshConfig, ReportConfig, report_window, utc_day
-from mailflow.operators.campaigns import campaign_delivery, report_scan, run_shards
+from mailflow.operators.campaigns import ID, NAME, campaign_delivery, campaign_rows, report_scan, run_shards
 from mailflow.operators.checks import (
     campaign_name_conflicts,
     shard_changes,
@@ -34,14 +34,16 @@ from mailflow.operators.dedup import dedup_events
 from mailflow.operators.engagement import (
     approx_kind_series,
     approx_reach,
+    campaign_summary,
     click_ranking,
     detail_order,
+    engagement_totals,
     event_detail,
     kind_series,
     link_series,
     merge_state,
     ranking_order,
-    summary_from_state,
+    run_recipients,
     summary_order,
     summary_state,
     window_profile,
@@ -323,13 +325,21 @@ def campaign_summary_backfill(
     runs = [
         datetime(d.year, d.month, d.day, run_time[0], run_time[1], tzinfo=UTC) for d in _days(first, last)
     ]
-    lo = min(report_window(now, cfg)[0] for now in runs)
-    hi = max(report_window(now, cfg)[1] for now in runs)
+    windows = [(now.date(), *report_window(now, cfg)) for now in runs]
+    keys = ("run_date", "cutoff")
+    lo = min(w[1] for w in windows)
+    hi = max(w[2] for w in windows)
     rows = read_range(daily_of(spark, tables_dir), lo, hi).withColumn("date", local_date("timestamp", cfg.time_zone))
-    # Cached so that the three parts of the state come from one scan.
+    # Cached so that the parts of the state come from one scan.
     per_shard = summary_state(rows, keys=("event_date",)).persist(StorageLevel.MEMORY_AND_DISK)
-    per_run = merge_state(per_shard.join(F.broadcast(run_shards(spark, runs, cfg)), "event_date"), ("run_date", "cutoff"))
-    return summary_from_state(per_run, cfg, keys=("run_date", "cutoff"))
+    small = per_shard.where(F.col("part").isin("k", "e")).join(F.broadcast(run_shards(spark, runs, cfg)), "event_date")
+    state = merge_state(small, keys)
+    stats = state.where(F.col("part") == "k").select(*keys, ID, F.col("name").alias(NAME), "event", "first_date", "n")
+    counts = state.where(F.col("part") == "e").select(*keys, ID, "event", F.col("day").alias("date"), "n")
+    campaigns = campaign_rows(stats, cfg, keys).persist()
+    seen = per_shard.where(F.col("part") == "u").select("event_date", ID, "event", "email", "first_date")
+    recipients = run_recipients(seen, campaigns, windows, cfg)
+    return campaign_summary(engagement_totals(campaigns, counts, None, cfg, keys, recipients=recipients), keys)
 
 
 def click_ranking_report(

@@ -201,3 +201,15 @@ def test_approximate_series_is_close(spark, sf001):
         assert (r["count"], r.total_count) == (e["count"], e.total_count)
         assert abs(r.uu_approx - e.uu) <= 0.05 * e.uu
         assert abs(r.total_uu_approx - e.total_uu) <= 0.05 * e.total_uu
+
+
+def test_backfill_equals_each_runs_own_summary(spark, sf001):
+    from mailflow.plans import jobs
+
+    first, last = dt.date(2026, 9, 20), dt.date(2026, 11, 30)
+    backfill = jobs.campaign_summary_backfill(spark, sf001, first=first, last=last)
+    for day in (first, dt.date(2026, 10, 31), last):
+        now = dt.datetime(day.year, day.month, day.day, 8, tzinfo=UTC)
+        own = jobs.campaign_summary_report(spark, sf001, now=now).collect()
+        runs = backfill.where(backfill.run_date == day).drop("run_date").collect()
+        assert own and sorted(map(tuple, runs), key=str) == sorted(map(tuple, own), key=str)
