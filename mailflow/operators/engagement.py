@@ -70,17 +70,22 @@ def engagement_totals(
     cfg: ReportConfig = ReportConfig(),
     keys: Sequence[str] = RUN_KEYS,
     recipients: DataFrame | None = None,
+    small: bool | None = None,
 ) -> DataFrame:
     """Campaign rows with open and click totals and distinct recipients.
 
     ``counts`` comes from ``day_counts`` and ``seen`` from ``first_seen``
     (or pass ``recipients``: distinct recipients per keys, id and kind).
+    ``small`` is the result of a size check of ``campaigns`` if one was
+    already made; otherwise the campaign windows are measured here.
     Pairs of every campaign row of an id count (so two names double the
     counts); recipients are distinct over all of them. Totals are NULL, not
     0, when the id has no pair of that kind.
     """
     windows = campaigns.select(*keys, ID, F.date_add("issue_date", cfg.period_days).alias("_until"))
-    windows, small = measured_small(windows.where(F.col(ID).isNotNull()))
+    windows = windows.where(F.col(ID).isNotNull())
+    if small is None:
+        windows, small = measured_small(windows)
     # Everything joined below has at most two rows per campaign row, so the
     # size check of the campaign rows bounds it too.
     pair_counts = (
@@ -121,14 +126,17 @@ def engagement_pairs(
     campaigns: DataFrame,
     cfg: ReportConfig = ReportConfig(),
     keys: Sequence[str] = RUN_KEYS,
+    small: bool | None = None,
 ) -> DataFrame:
     """One row per (open or click, campaign row of its id) with age at most the period.
 
     Columns: keys, id and name of the event, issue date of the campaign row,
     email, days (age), date, timestamp, event, url, url_path, url_query.
-    Campaign rows are broadcast after a size check.
+    Campaign rows are broadcast after a size check (``small``, if already
+    made for ``campaigns``; otherwise measured here).
     """
-    issues = sized_broadcast(campaigns.select(*keys, ID, "issue_date").where(F.col(ID).isNotNull()))
+    issues = campaigns.select(*keys, ID, "issue_date").where(F.col(ID).isNotNull())
+    issues = sized_broadcast(issues) if small is None else broadcast_if(issues, small)
     events = engagement_rows(scan).select(*keys, ID, NAME, "email", "timestamp", "event", "url", "date")
     pairs = events.join(issues, [*keys, ID]).withColumn(
         "days", F.datediff("date", "issue_date").cast("long")
@@ -213,9 +221,16 @@ def summary_order() -> list:
     return [F.col("issue_date").asc_nulls_first(), F.col(NAME).asc_nulls_first()]
 
 
-def window_profile(scan: DataFrame, campaigns: DataFrame, cfg: ReportConfig = ReportConfig(), keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+def window_profile(
+    scan: DataFrame,
+    campaigns: DataFrame,
+    cfg: ReportConfig = ReportConfig(),
+    keys: Sequence[str] = RUN_KEYS,
+    small: bool | None = None,
+) -> DataFrame:
     """Per campaign row and kind: opens or clicks before issue, within the period and after."""
-    issues = sized_broadcast(campaigns.select(*keys, ID, NAME, "issue_date").where(F.col(ID).isNotNull()))
+    issues = campaigns.select(*keys, ID, NAME, "issue_date").where(F.col(ID).isNotNull())
+    issues = sized_broadcast(issues) if small is None else broadcast_if(issues, small)
     events = engagement_rows(scan).select(*keys, ID, "event", "date")
     age = F.datediff("date", "issue_date")
     return (

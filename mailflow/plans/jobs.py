@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailflow.config import RefreshConfig, ReportConfig, report_window, utc_day
-from mailflow.operators.campaigns import ID, NAME, campaign_delivery, campaign_rows, report_scan, run_shards
+from mailflow.operators.campaigns import ID, NAME, campaign_delivery, campaign_rows, measured_small, report_scan, run_shards
 from mailflow.operators.checks import (
     campaign_name_conflicts,
     shard_changes,
@@ -336,10 +336,11 @@ def campaign_summary_backfill(
     state = merge_state(small, keys)
     stats = state.where(F.col("part") == "k").select(*keys, ID, F.col("name").alias(NAME), "event", "first_date", "n")
     counts = state.where(F.col("part") == "e").select(*keys, ID, "event", F.col("day").alias("date"), "n")
-    campaigns = campaign_rows(stats, cfg, keys).persist()
+    campaigns, small = measured_small(campaign_rows(stats, cfg, keys))
     seen = per_shard.where(F.col("part") == "u").select("event_date", ID, "event", "email", "first_date")
     recipients = run_recipients(seen, campaigns, windows, cfg)
-    return campaign_summary(engagement_totals(campaigns, counts, None, cfg, keys, recipients=recipients), keys)
+    totals = engagement_totals(campaigns, counts, None, cfg, keys, recipients=recipients, small=small)
+    return campaign_summary(totals, keys)
 
 
 def click_ranking_report(
@@ -385,7 +386,7 @@ def engagement_window_profile(
 ) -> DataFrame:
     """Per campaign row and kind: opens or clicks before issue, in the window and after."""
     run = _run(spark, tables_dir, now, cfg)
-    return window_profile(run.scan, run.campaigns, cfg).drop("cutoff")
+    return window_profile(run.scan, run.campaigns, cfg, small=run.small).drop("cutoff")
 
 
 def approx_campaign_reach(

@@ -9,7 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from mailflow.config import ReportConfig
-from mailflow.operators.campaigns import RUN_KEYS, campaign_delivery, with_window_end
+from mailflow.operators.campaigns import RUN_KEYS, campaign_delivery, measured_small, with_window_end
 from pyspark import StorageLevel
 
 from mailflow.operators.engagement import (
@@ -34,9 +34,19 @@ class ReportRun:
     cfg: ReportConfig = field(default_factory=ReportConfig)
     keys: Sequence[str] = RUN_KEYS
 
+    @cached_property
+    def _measured(self) -> tuple[DataFrame, bool]:
+        return measured_small(campaign_delivery(self.scan, self.cfg, self.keys))
+
     @cached_property
     def campaigns(self) -> DataFrame:
-        return campaign_delivery(self.scan, self.cfg, self.keys).persist()
+        """Campaign rows, cached and measured once for every broadcast decision."""
+        return self._measured[0]
+
+    @property
+    def small(self) -> bool:
+        """Whether the campaign rows (and frames with no more rows) may be broadcast."""
+        return self._measured[1]
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -46,7 +56,12 @@ class ReportRun:
     @cached_property
     def totals(self) -> DataFrame:
         return engagement_totals(
-            self.campaigns, day_counts(self.scan, self.keys), first_seen(self.scan, self.keys), self.cfg, self.keys
+            self.campaigns,
+            day_counts(self.scan, self.keys),
+            first_seen(self.scan, self.keys),
+            self.cfg,
+            self.keys,
+            small=self.small,
         )
 
     @cached_property
@@ -55,7 +70,7 @@ class ReportRun:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return engagement_pairs(self.scan, self.campaigns, self.cfg, self.keys)
+        return engagement_pairs(self.scan, self.campaigns, self.cfg, self.keys, small=self.small)
 
     @cached_property
     def base(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Row
 
 from mailflow.config import ReportConfig, report_window, shard_date
 from mailflow.operators.campaigns import report_scan
-from mailflow.operators.engagement import click_ranking, event_detail, kind_series
+from mailflow.operators.engagement import click_ranking, event_detail
 from mailflow.plans.report import ReportRun
 from mailflow.schemas import DAILY_SCHEMA
 
