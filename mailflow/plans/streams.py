@@ -19,6 +19,7 @@ from mailflow.sources.workspace import new_work_dir
 from mailflow.streaming.events import dedup_stream, parse_stream, refresh_days_stream as refresh_days
 from mailflow.streaming.ingest import ingest_stream
 from mailflow.streaming.reports import campaign_summary_stream as summary_stream
+from mailflow.streaming.reports import read_revisions
 from mailflow.streaming.sources import daily_stream, landing_stream, requests_stream
 
 
@@ -79,6 +80,34 @@ def campaign_summary_stream(
     return spark.read.parquet(f"{work}/summary")
 
 
+def summary_revisions_pass(
+    spark: SparkSession,
+    daily_path: str,
+    work: str,
+    now: datetime = DAILY_RUN,
+    cfg: ReportConfig = ReportConfig(),
+) -> DataFrame:
+    """Bring the live summary up to date with the rows now in ``daily_path``; return all revisions.
+
+    ``daily_path`` is a folder that receives daily rows as they arrive and
+    ``work`` holds the summary, its checkpoint and the revision log, kept
+    across passes: each pass processes only files new since the last one.
+    The result has one row per (micro-batch, campaign row whose issue date
+    that batch moved), with the previous and the new issue date.
+    """
+    q = summary_stream(
+        spark,
+        daily_stream(spark, daily_path),
+        f"{work}/summary",
+        f"{work}/checkpoint",
+        now,
+        cfg,
+        revisions=f"{work}/revisions",
+    )
+    q.awaitTermination()
+    return read_revisions(spark, f"{work}/revisions")
+
+
 def ingest_requests_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Streaming ingest of captured requests; returns the landing rows written."""
     work = work or new_work_dir(spark, "ingest-stream")

@@ -99,3 +99,14 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("raw_body", T.BinaryType()),
     ]
 )
+
+# One campaign row whose issue date moved in one micro-batch of the live summary.
+REVISION_SCHEMA = T.StructType(
+    [
+        T.StructField("marketing_campaign_id", T.LongType()),
+        T.StructField("marketing_campaign_name", T.StringType()),
+        T.StructField("previous_issue_date", T.DateType()),
+        T.StructField("issue_date", T.DateType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from mailflow.operators.campaigns import report_scan
@@ -16,7 +17,7 @@ from mailflow.sources.landing import read_landing
 from mailflow.sources.requests import read_requests_table
 from mailflow.streaming.events import dedup_stream, parse_stream, refresh_days_stream
 from mailflow.streaming.ingest import ingest_stream
-from mailflow.streaming.reports import campaign_summary_stream
+from mailflow.streaming.reports import campaign_summary_stream, read_revisions
 from mailflow.streaming.sources import daily_stream, landing_stream, requests_stream
 from tests.rows import assert_same_rows
 
@@ -95,3 +96,50 @@ def test_ingest_stream_writes_each_request_once(spark, sf001, work):
     assert_same_rows(landed.select("message_id", "data", "ingest_date").collect(), want.select("message_id", "data", "ingest_date").collect())
     quarantined = spark.read.parquet(f"{work}/quarantine")
     assert quarantined.count() + landed.count() == requests.count()
+
+
+def _daily_rows(spark, events):
+    """Daily rows from (id, name, kind, address, event time, arrival time); made up for the test."""
+    rows = [
+        Row(sg_event_id=f"ev{i}", sg_message_id=f"m{i}", timestamp=ts, event=kind, email=email, useragent=None,
+            url=None, reason=None, status=None, attempt=None, category=None, marketing_campaign_id=cid,
+            marketing_campaign_name=name, marketing_campaign_version=None, marketing_campaign_split_id=None,
+            sg_user_id=None, publish_time=arrived, pt=None, event_date=ts.date())
+        for i, (cid, name, kind, email, ts, arrived) in enumerate(events)
+    ]
+    return spark.createDataFrame(rows, DAILY_SCHEMA)
+
+
+def test_summary_stream_records_moved_issue_dates(spark, work):
+    def t(day, hour=3):
+        return dt.datetime(2026, 11, day, hour)
+
+    arrivals = [
+        [(1, "A", "processed", "a", t(10), t(10)), (None, "N", "processed", "a", t(12), t(12)),
+         (3, "C", "processed", "a", t(14), t(14))],
+        # a processed event of A from the 9th arrives late; N gets one from the 11th;
+        # a redelivered copy of C's changes nothing; B is new
+        [(1, "A", "processed", "b", t(9), t(15)), (None, "N", "processed", "b", t(11), t(15)),
+         (3, "C", "processed", "a", t(14), t(15)), (2, "B", "processed", "a", t(15), t(15))],
+        [(1, "A", "open", "a", t(16), t(16)), (2, "B", "processed", "b", t(16), t(16))],
+        [(2, "B", "processed", "c", t(14), t(20))],
+    ]
+    src, live = f"{work}/daily", f"{work}/live"
+    for part in arrivals:
+        _daily_rows(spark, part).write.mode("append").parquet(src)
+        campaign_summary_stream(
+            spark, daily_stream(spark, src), f"{live}/summary", f"{live}/cp", SUMMARY_NOW, revisions=f"{live}/rev"
+        ).awaitTermination()
+    got = read_revisions(spark, f"{live}/rev").collect()
+
+    # Brute force: batch summaries over each arrival prefix, compared pairwise.
+    want, before = [], None
+    for n in range(1, len(arrivals) + 1):
+        rows = [e for part in arrivals[:n] for e in part]
+        summary = ReportRun(report_scan(_daily_rows(spark, rows), SUMMARY_NOW)).summary.collect()
+        now = {(r.marketing_campaign_id, r.marketing_campaign_name): r.issue_date for r in summary}
+        if before is not None:
+            want += [(*k, before[k], d, n - 1) for k, d in now.items() if k in before and before[k] != d]
+        before = now
+    assert_same_rows(got, want)
+    assert {(r.marketing_campaign_name, r.batch_id) for r in got} == {("A", 1), ("N", 1), ("B", 3)}
