@@ -56,7 +56,7 @@ def campaign_summary_stream(
         try:
             summary.write.mode("overwrite").parquet(output)
             if revisions is not None:
-                _record_revisions(spark, summary, revisions, batch_id)
+                record_revisions(spark, summary, revisions, batch_id)
         finally:
             summary.unpersist()
             state.unpersist()
@@ -102,7 +102,12 @@ def _snapshot(spark: SparkSession, revisions: str, batch_id: int) -> DataFrame |
     return snap.where(F.col("batch_id") == F.lit(batch_id)).drop("batch_id")
 
 
-def _record_revisions(spark: SparkSession, summary: DataFrame, revisions: str, batch_id: int) -> None:
+def record_revisions(spark: SparkSession, summary: DataFrame, revisions: str, batch_id: int) -> None:
+    """Write micro-batch ``batch_id``'s revisions and its issue-date snapshot under ``revisions``.
+
+    ``summary`` holds the campaign rows after the batch. Running it again for
+    the same batch (a replay after a failure) rewrites the same folders.
+    """
     current = summary.select(ID, NAME, "issue_date")
     previous = _snapshot(spark, revisions, batch_id - 1)
     moved = (

@@ -17,7 +17,7 @@ from mailflow.sources.landing import read_landing
 from mailflow.sources.requests import read_requests_table
 from mailflow.streaming.events import dedup_stream, parse_stream, refresh_days_stream
 from mailflow.streaming.ingest import ingest_stream
-from mailflow.streaming.reports import campaign_summary_stream, read_revisions
+from mailflow.streaming.reports import campaign_summary_stream, read_revisions, record_revisions
 from mailflow.streaming.sources import daily_stream, landing_stream, requests_stream
 from tests.rows import assert_same_rows
 
@@ -143,3 +143,20 @@ def test_summary_stream_records_moved_issue_dates(spark, work):
         before = now
     assert_same_rows(got, want)
     assert {(r.marketing_campaign_name, r.batch_id) for r in got} == {("A", 1), ("N", 1), ("B", 3)}
+
+
+def test_replayed_batch_writes_the_same_revisions(spark, work):
+    """Issue dates per batch are made up for the test; batch 1 runs twice, as after a failure."""
+    d = dt.date
+    schema = "marketing_campaign_id long, marketing_campaign_name string, issue_date date"
+    batches = [
+        [(1, "A", d(2026, 11, 10)), (None, "N", None)],
+        [(1, "A", d(2026, 11, 9)), (None, "N", d(2026, 11, 12)), (2, "B", d(2026, 11, 15))],
+        [(1, "A", d(2026, 11, 9)), (None, "N", d(2026, 11, 12)), (2, "B", d(2026, 11, 15))],
+    ]
+    rev = f"{work}/rev"
+    assert read_revisions(spark, rev).count() == 0
+    for batch_id in (0, 1, 1, 2):
+        record_revisions(spark, spark.createDataFrame(batches[batch_id], schema), rev, batch_id)
+    got = read_revisions(spark, rev).collect()
+    assert_same_rows(got, [(1, "A", d(2026, 11, 10), d(2026, 11, 9), 1), (None, "N", None, d(2026, 11, 12), 1)])
