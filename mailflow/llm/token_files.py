@@ -44,6 +44,7 @@ NO_ID = -(1 << 63)
 READ_TOKENS = 1 << 20
 #: Pieces whose ids a task remembers before it starts anew.
 KNOWN_PIECES = 1 << 20
+RUN_PIECES = 500
 
 
 class PieceEncoder:
@@ -60,22 +61,32 @@ class PieceEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)  # a character of a token stands for a byte
+        self.sizes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self.forget()
 
     def forget(self) -> None:
         self.hashes, self.lengths = np.empty(0, np.uint64), np.empty(0, np.int64)
         self.starts, self.ids = np.empty(0, np.int64), np.empty(0, np.uint32)
 
-    def _learn(self, hashes: np.ndarray, pieces: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(lengths.sum()))
-        starts = len(self.ids) + np.cumsum(lengths) - lengths
-        hashes, self.ids = np.concatenate([self.hashes, hashes]), np.concatenate([self.ids, ids])
+    def _learn(self, hashes: np.ndarray, pieces: list[bytes]) -> None:
+        """Encode pieces in long runs, which costs less than one by one, and cut the ids where pieces end."""
+        apart = np.array([not (p[:1] == b" " and SPACED[p[-1]]) for p in pieces])
+        order = np.argsort(apart, kind="stable")
+        pieces, hashes, joined = [pieces[i] for i in order], hashes[order], int((~apart).sum())
+        runs = [b"".join(pieces[i : min(i + RUN_PIECES, joined)]) for i in range(0, joined, RUN_PIECES)] + pieces[joined:]
+        found = self.tokenizer.encode_batch_fast([r.decode() for r in runs], add_special_tokens=False)
+        ids = np.concatenate([np.array(e.ids, np.uint32) for e in found])
+        ends = np.cumsum([len(p) for p in pieces])
+        upto = np.searchsorted(np.cumsum(self.sizes[ids]), ends) + 1
+        lengths = np.diff(upto, prepend=0)
+        hashes = np.concatenate([self.hashes, hashes])
         order = np.argsort(hashes, kind="stable")
         self.hashes = hashes[order]
         self.lengths = np.concatenate([self.lengths, lengths])[order]
-        self.starts = np.concatenate([self.starts, starts])[order]
+        self.starts = np.concatenate([self.starts, len(self.ids) + upto - lengths])[order]
+        self.ids = np.concatenate([self.ids, ids])
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and the number of ids of each text."""
@@ -95,7 +106,7 @@ class PieceEncoder:
         fresh[at < len(self.hashes)] = self.hashes[at[at < len(self.hashes)]] != distinct[at < len(self.hashes)]
         if fresh.any():
             raw = data.tobytes()
-            self._learn(distinct[fresh], [raw[a:b].decode() for a, b in zip(starts[first[fresh]].tolist(), ends[first[fresh]].tolist(), strict=True)])
+            self._learn(distinct[fresh], [raw[a:b] for a, b in zip(starts[first[fresh]].tolist(), ends[first[fresh]].tolist(), strict=True)])
             at = np.searchsorted(self.hashes, distinct)
         at = at[which]
         lengths = self.lengths[at]
