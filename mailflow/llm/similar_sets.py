@@ -44,6 +44,11 @@ COUNTERS, COUNTERS_IN_ROW = 1 << 21, 1 << 16
 #: Writing a list entry costs about as much as scanning so many.
 WRITE_COST = 32
 BITMAP_WORDS = 16
+#: Bits of the tables that keep most unneeded rows from being moved.
+MARKS = 1 << 25
+
+
+BITS = [f"bits{k}" for k in range(BITMAP_WORDS)]
 
 
 def shared_least(size):
@@ -98,33 +103,56 @@ def _describe(classes: np.ndarray):
                 kept = np.where(sizes > 3, sizes - shared_least(sizes) + 2, 0)
                 first = [np.sort(ranked[a:b])[:n] for a, b, n in zip(bounds[:-1].tolist(), bounds[1:].tolist(), kept.tolist(), strict=True)]
                 places = np.concatenate([[0], np.cumsum(kept)]).astype(np.int32)
+                bitmap = _bitmaps(sets, bounds)
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column("doc_id").slice(words.first, words.last - words.first),
                         pa.array(sizes),
                         pa.array(set_hashes(sets, bounds), mask=sizes == 0),
                         pa.ListArray.from_arrays(pa.array(places), pa.array(np.concatenate(first).view(np.int64))),
+                        *[pa.array(np.ascontiguousarray(bitmap[:, k])) for k in range(BITMAP_WORDS)],
                     ],
-                    names=["doc_id", "size", "node", "rare"],
+                    names=["doc_id", "size", "node", "rare", *BITS],
                 )
 
     return describe
 
 
-def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for words in words_of(batch.column("text"), SPACED):
-            sets, bounds = shingles(words, SHINGLE_WORDS)
-            bits = np.zeros((len(bounds) - 1, BITMAP_WORDS * 64), dtype=np.uint8)
-            owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            np.bitwise_xor.at(bits, (owner, (sets % np.uint64(BITMAP_WORDS * 64)).astype(np.int64)), 1)
-            bitmap = np.packbits(bits, axis=1).view(np.int64)
-            packed = [sets[a:b].tobytes() for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True)]
-            columns = [pa.array(set_hashes(sets, bounds)), pa.array(np.diff(bounds)), pa.array(packed, pa.binary())]
-            yield pa.RecordBatch.from_arrays(
-                columns + [pa.array(np.ascontiguousarray(bitmap[:, k])) for k in range(BITMAP_WORDS)],
-                names=["node", "size", "members", *(f"bits{k}" for k in range(BITMAP_WORDS))],
-            )
+def bit_table(ids: DataFrame) -> np.ndarray:
+    """A table of fixed size with the bits of all given ids set; it tells most other ids apart."""
+    marks = ids.select(F.pmod("id", F.lit(MARKS)).alias("place")).selectExpr("place div 64 AS at", "shiftleft(1L, CAST(place % 64 AS INT)) AS bit")
+    found = marks.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    table = np.zeros(MARKS // 64, dtype=np.int64)
+    table[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return table.view(np.uint64)
+
+
+def marked(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    place = ids.astype(np.int64) % MARKS
+    return (table[place // 64] >> (place % 64).astype(np.uint64)) & np.uint64(1) > 0
+
+
+def _bitmaps(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Whether a set has an odd number of shingles for each remainder of their hashes."""
+    width = BITMAP_WORDS * 64
+    owner = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    counts = np.bincount(owner * width + (sets % np.uint64(width)).astype(np.int64), minlength=width * (len(bounds) - 1))
+    return np.packbits((counts & 1).astype(np.uint8).reshape(-1, width), axis=1).view(np.int64)
+
+
+def _sets_of(table: np.ndarray):
+    """The sets of all texts whose node is marked in the table."""
+
+    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words in words_of(batch.column("text"), SPACED):
+                sets, bounds = shingles(words, SHINGLE_WORDS)
+                nodes = set_hashes(sets, bounds)
+                wanted = np.flatnonzero(marked(table, nodes) & (np.diff(bounds) > 0))
+                packed = [sets[bounds[i] : bounds[i + 1]].tobytes() for i in wanted.tolist()]
+                yield pa.RecordBatch.from_arrays([pa.array(nodes[wanted]), pa.array(packed, pa.binary())], names=["node", "members"])
+
+    return members
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,11 +165,22 @@ def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
-def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def may_be_similar(a: str, b: str) -> Column:
+    """Whether sizes and bitmaps allow two sets to be similar: at most a ninth of all shingles differ."""
+    differ = sum((F.bit_count(F.col(f"{a}.{k}").bitwiseXOR(F.col(f"{b}.{k}"))) for k in BITS), F.lit(0))
+    small, large = F.least(f"{a}.size", f"{b}.size"), F.greatest(f"{a}.size", f"{b}.size")
+    return (5 * small >= 4 * large) & (9 * differ <= small + large)
+
+
+def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
     """Those pairs (a, b) of nodes whose sets are similar."""
+    pairs = written(pairs, "node-pairs")
+    needed = bit_table(pairs.select(F.explode(F.array("a", "b")).alias("id")))
+    sets = docs.select("text").mapInArrow(_sets_of(needed), "node bigint, members binary")
+    sets = written(sets.groupBy("node").agg(F.min("members").alias("members")), "compared-sets")
     for side in "ab":
         pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("members").alias(f"members_{side}")), side)
-    return pairs.select("a", "b", "members_a", "members_b").mapInArrow(_similar, "a bigint, b bigint")
+    return written(pairs.select("a", "b", "members_a", "members_b").mapInArrow(_similar, "a bigint, b bigint"), "node-links")
 
 
 def small_size(counts: np.ndarray) -> int:
@@ -163,21 +202,32 @@ def list_keys(small: int) -> Column:
     return F.concat(alone, F.when(size * 4 <= small * 5, pairs).otherwise(F.array().cast("array<bigint>")))
 
 
-def _still_apart(lists: DataFrame, sets: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs of one list that are in different components and may be similar by size and bitmap."""
-    marks = sets.drop("members").join(joined.withColumnRenamed("id", "node"), "node", "left")
-    marks = marks.withColumn("component", F.coalesce("component", "node"))
-    placed = lists.select("key", "node").join(marks.select("node", "component"), "node")
-    mixed_lists = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    entries = written(lists.select("key", "node").join(mixed_lists.select("key"), "key", "left_semi").join(marks, "node"), "list-entries")
+def shared_lists(described: DataFrame, small: int) -> DataFrame:
+    """(key, node, leader) of all lists with at least two nodes."""
+    keyed = described.filter("size > 3").withColumn("keys", list_keys(small))
+    leaders = keyed.select(F.explode("keys").alias("key"), "node").groupBy("key")
+    leaders = written(leaders.agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last"), "list-leaders")
+    table = bit_table(leaders.select(F.col("key").alias("id")))
+
+    @F.arrow_udf("array<bigint>")
+    def in_lists(keys: pa.Array) -> pa.Array:
+        places, values = keys.offsets.to_numpy(), keys.values.to_numpy()
+        kept = marked(table, values) if len(values) else np.empty(0, dtype=bool)
+        upto = np.concatenate([[0], np.cumsum(kept)])[places].astype(np.int32)
+        return pa.ListArray.from_arrays(pa.array(upto), pa.array(values[kept]))
+
+    entries = keyed.select(F.explode(in_lists("keys")).alias("key"), "node").distinct()
+    return written(entries.join(leaders.select("key", "leader"), "key"), "shingle-lists")
+
+
+def _still_apart(lists: DataFrame, marks: DataFrame, joined: DataFrame) -> DataFrame:
+    """Pairs of one list that are in different components and may be similar."""
+    placed = lists.select("key", "node").join(joined.withColumnRenamed("id", "node"), "node", "left")
+    placed = written(placed.withColumn("component", F.coalesce("component", "node")), "placed-nodes")
+    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    entries = written(placed.join(several.select("key"), "key", "left_semi").join(marks, "node"), "list-entries")
     a, b = entries.alias("a"), entries.alias("b")
-    differ = sum((F.bit_count(F.col(f"a.bits{k}").bitwiseXOR(F.col(f"b.bits{k}"))) for k in range(BITMAP_WORDS)), F.lit(0))
-    near = (
-        (F.col("a.key") == F.col("b.key"))
-        & (F.col("a.component") < F.col("b.component"))
-        & (5 * F.least("a.size", "b.size") >= 4 * F.greatest("a.size", "b.size"))
-        & (9 * differ <= F.col("a.size") + F.col("b.size"))
-    )
+    near = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & may_be_similar("a", "b")
     return a.join(b, near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
@@ -185,27 +235,23 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id) for each row of (doc_id, text)."""
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
     counts = shingle_counts(docs)
-    described = written(
-        docs.mapInArrow(_describe(frequency_classes(counts)), "doc_id bigint, size bigint, node bigint, rare array<bigint>"), "shingle-sets"
-    )
-    nodes = described.filter("size > 3").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("rare").alias("rare"))
-    entries = nodes.select(F.explode(list_keys(small_size(counts))).alias("key"), "node", "doc_id")
-    leaders = entries.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last")
-    lists = written(entries.join(leaders.select("key", "leader"), "key"), "shingle-lists")
-
-    listed = docs.join(lists.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
-    bits = ", ".join(f"bits{k} bigint" for k in range(BITMAP_WORDS))
-    sets = listed.mapInArrow(_with_sets, f"node bigint, size bigint, members binary, {bits}").dropDuplicates(["node"])
-    sets = written(sets, "compared-sets")
+    schema = "doc_id bigint, size bigint, node bigint, rare array<bigint>, " + ", ".join(f"{k} bigint" for k in BITS)
+    described = written(docs.mapInArrow(_describe(frequency_classes(counts)), schema), "shingle-sets")
+    lists = shared_lists(described, small_size(counts))
+    listed = lists.select("node").distinct()
+    marks = described.select("node", "size", *BITS).join(listed, "node", "left_semi").distinct()
+    marks = written(marks, "set-marks")
 
     met = lists.filter("node <> leader").groupBy("node", "leader").count()
-    led = met.groupBy(F.col("node").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
-    links = written(verified(led, sets), "links-to-leaders")
+    led = met.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+    led = led.alias("led").join(marks.alias("a"), F.col("led.node") == F.col("a.node")).join(marks.alias("b"), F.col("led.leader") == F.col("b.node"))
+    links = verified(led.filter(may_be_similar("a", "b")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), docs)
     joined = components(links)
-    more = written(verified(_still_apart(lists, sets, joined), sets), "links-in-lists")
+    more = verified(_still_apart(lists, marks, joined), docs)
     if not more.isEmpty():
         joined = components(links.unionByName(more))
-    named = described.join(joined.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    named = described.select("doc_id", "size", "node").join(joined.withColumnRenamed("id", "node"), "node", "left")
+    named = named.withColumn("component", F.coalesce("component", "node"))
     names = named.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(names, "component", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
