@@ -66,8 +66,3 @@ def shard_date(now: datetime, days_back: int, cfg: ReportConfig = ReportConfig()
 def report_window(now: datetime, cfg: ReportConfig = ReportConfig()) -> tuple[date, date]:
     """First and last daily shard (inclusive) read by a report run at ``now``."""
     return shard_date(now, cfg.lookback_days, cfg), shard_date(now, 0, cfg)
-
-
-def shard_deadline(day: date, refresh: RefreshConfig = RefreshConfig()) -> datetime:
-    """Instant after which arrivals no longer reach shard ``day``."""
-    return datetime.combine(day + timedelta(days=1), refresh.deadline, tzinfo=timezone.utc)

@@ -48,6 +48,9 @@ ELEMENT_SCHEMA = T.StructType([T.StructField(k, T.VariantType()) for k in PAYLOA
 
 _INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
+END_OF_BODY = "end-of-body"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Text of a JSON integer, as the payload sends it when it quotes a number.
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
@@ -61,12 +64,14 @@ def body_text(data: Column | str) -> Column:
 def json_elements(text: Column) -> Column:
     """Element texts of a JSON array; NULL unless the text is exactly one JSON array.
 
-    The text is parsed wrapped in brackets as an array of arrays, in one
-    pass: one JSON array gives exactly one inner array, while a bare object,
-    text after the array or a second value give something else.
+    The text is parsed in one pass as the first part of an array of arrays
+    whose second part is an end mark. A bare object, text after the array or
+    a second value leave the mark out of its place.
     """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.ArrayType(T.StringType())))
-    return F.when(F.size(wrapped) == 1, wrapped[0])
+    marked = F.concat(F.lit("["), text, F.lit(f',["{END_OF_BODY}"]]'))
+    wrapped = F.from_json(marked, T.ArrayType(T.ArrayType(T.StringType())), STRICT_JSON)
+    whole = (F.size(wrapped) == 2) & (F.get(F.get(wrapped, 1), 0) == END_OF_BODY)
+    return F.when(whole, F.get(wrapped, 0))
 
 
 def event_fields(element: Column) -> Column:

@@ -31,9 +31,6 @@ RUN_KEYS = ("cutoff",)
 ID = "marketing_campaign_id"
 NAME = "marketing_campaign_name"
 
-# Most campaign rows broadcast to every task; beyond this size the join shuffles.
-BROADCAST_MAX_BYTES = 64 * 1024 * 1024
-
 
 def report_scan(daily: DataFrame, now: datetime, cfg: ReportConfig = ReportConfig()) -> DataFrame:
     """Shards of the look-back window of the run at ``now``, with report date and cutoff.
@@ -69,56 +66,6 @@ def run_shards(spark: SparkSession, runs: Sequence[datetime], cfg: ReportConfig
     return spark.createDataFrame(pairs, schema)
 
 
-def backfill_scan(
-    spark: SparkSession, daily: DataFrame, runs: Sequence[datetime], cfg: ReportConfig = ReportConfig()
-) -> DataFrame:
-    """Rows of every run's look-back window, tagged with ``run_date`` and ``cutoff``.
-
-    A row appears once per run whose window holds its shard, matched by an
-    equi-join on ``event_date`` with the broadcast ``run_shards`` table.
-    """
-    run_days = run_shards(spark, runs, cfg)
-    first = min(report_window(now, cfg)[0] for now in runs)
-    last = max(report_window(now, cfg)[1] for now in runs)
-    return (
-        shard_range(daily, first, last)
-        .join(F.broadcast(run_days), "event_date")
-        .withColumn("date", local_date("timestamp", cfg.time_zone))
-    )
-
-
-def measured_small(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> tuple[DataFrame, bool]:
-    """Cache ``df`` and tell whether its measured size is within ``max_bytes``.
-
-    One small job counts rows and text bytes. Returns the cached frame and
-    the verdict, which also bounds anything derived from the frame with no
-    more rows (such as per-id aggregates of campaign rows).
-    """
-    df = df.persist()
-    text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
-    text_bytes = F.lit(0)
-    for c in text_cols:
-        text_bytes = text_bytes + F.coalesce(F.octet_length(c), F.lit(0))
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.sum(text_bytes).alias("b")).first()
-    size = row["n"] * (16 + 8 * len(df.columns)) + (row["b"] or 0)
-    return df, size <= max_bytes
-
-
-def broadcast_if(df: DataFrame, small: bool) -> DataFrame:
-    """Mark ``df`` for broadcast when a size check said so; otherwise a shuffle join it is."""
-    return F.broadcast(df) if small else df
-
-
-def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Mark ``df`` for broadcast if its measured size is within ``max_bytes``.
-
-    A frame that is too large is returned unmarked, so the join falls back
-    to a shuffle join that adaptive execution can split when skewed.
-    """
-    df, small = measured_small(df, max_bytes)
-    return broadcast_if(df, small)
-
-
 def kind_stats(scan: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
     """Per (keys, id, name, kind) over rows with a name: first report date and count."""
     return (
@@ -185,7 +132,3 @@ def with_window_end(rows: DataFrame) -> DataFrame:
     return rows.withColumn("target_last_date", last).withColumn(
         "days", F.datediff(last, F.col("issue_date")).cast("long")
     )
-
-
-def single_run_date(value: date | datetime) -> date:
-    return value.date() if isinstance(value, datetime) else value

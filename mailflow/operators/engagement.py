@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mailflow.config import ReportConfig
 from mailflow.functions.text import url_path, url_query
-from mailflow.operators.campaigns import ID, NAME, RUN_KEYS, broadcast_if, measured_small, sized_broadcast, with_window_end
+from mailflow.operators.campaigns import ID, NAME, RUN_KEYS, with_window_end
 from mailflow.schemas import DELIVERY_KINDS, ENGAGEMENT_KINDS
 
 SUMMARY_COLUMNS = (
@@ -70,46 +70,40 @@ def engagement_totals(
     cfg: ReportConfig = ReportConfig(),
     keys: Sequence[str] = RUN_KEYS,
     recipients: DataFrame | None = None,
-    small: bool | None = None,
 ) -> DataFrame:
     """Campaign rows with open and click totals and distinct recipients.
 
     ``counts`` comes from ``day_counts`` and ``seen`` from ``first_seen``
     (or pass ``recipients``: distinct recipients per keys, id and kind).
-    ``small`` is the result of a size check of ``campaigns`` if one was
-    already made; otherwise the campaign windows are measured here.
     Pairs of every campaign row of an id count (so two names double the
     counts); recipients are distinct over all of them. Totals are NULL, not
     0, when the id has no pair of that kind.
     """
     windows = campaigns.select(*keys, ID, F.date_add("issue_date", cfg.period_days).alias("_until"))
     windows = windows.where(F.col(ID).isNotNull())
-    if small is None:
-        windows, small = measured_small(windows)
-    # Everything joined below has at most two rows per campaign row, so the
-    # size check of the campaign rows bounds it too.
     pair_counts = (
-        counts.join(broadcast_if(windows, small), [*keys, ID])
+        counts.join(windows, [*keys, ID])
         .where(F.col("date") <= F.col("_until"))
         .groupBy(*keys, ID, "event")
         .agg(F.sum("n").alias("count"))
     )
     if recipients is None:
         latest = windows.groupBy(*keys, ID).agg(F.max("_until").alias("_until"))
+        by_first_date = seen.groupBy(*keys, ID, "event", "first_date").agg(F.count(F.lit(1)).alias("n"))
         recipients = (
-            seen.join(F.broadcast(latest), [*keys, ID])
+            by_first_date.join(latest, [*keys, ID])
             .where(F.col("first_date") <= F.col("_until"))
             .groupBy(*keys, ID, "event")
-            .agg(F.count(F.lit(1)).alias("uu"))
+            .agg(F.sum("n").alias("uu"))
         )
-    per_kind = pair_counts.join(broadcast_if(recipients, small), [*keys, ID, "event"], "left").withColumn(
+    per_kind = pair_counts.join(recipients, [*keys, ID, "event"], "left").withColumn(
         "uu", F.coalesce("uu", F.lit(0).cast("long"))
     )
     wide = per_kind.groupBy(*keys, ID).agg(
         *[F.max(F.when(F.col("event") == k, F.col("count"))).alias(f"{k}_count") for k in ENGAGEMENT_KINDS],
         *[F.max(F.when(F.col("event") == k, F.col("uu"))).alias(f"{k}_uu") for k in ENGAGEMENT_KINDS],
     )
-    out = campaigns.join(broadcast_if(wide, small), [*keys, ID], "left")
+    out = campaigns.join(wide, [*keys, ID], "left")
     return out.select(
         *keys, *CAMPAIGN_COLUMNS, *[F.col(c).cast("long").alias(c) for c in TOTAL_COLUMNS[len(CAMPAIGN_COLUMNS):]]
     )
@@ -126,17 +120,14 @@ def engagement_pairs(
     campaigns: DataFrame,
     cfg: ReportConfig = ReportConfig(),
     keys: Sequence[str] = RUN_KEYS,
-    small: bool | None = None,
 ) -> DataFrame:
     """One row per (open or click, campaign row of its id) with age at most the period.
 
     Columns: keys, id and name of the event, issue date of the campaign row,
     email, days (age), date, timestamp, event, url, url_path, url_query.
-    Campaign rows are broadcast after a size check (``small``, if already
-    made for ``campaigns``; otherwise measured here).
+    Adaptive execution picks the join from the size of the campaign rows.
     """
     issues = campaigns.select(*keys, ID, "issue_date").where(F.col(ID).isNotNull())
-    issues = sized_broadcast(issues) if small is None else broadcast_if(issues, small)
     events = engagement_rows(scan).select(*keys, ID, NAME, "email", "timestamp", "event", "url", "date")
     pairs = events.join(issues, [*keys, ID]).withColumn(
         "days", F.datediff("date", "issue_date").cast("long")
@@ -226,11 +217,9 @@ def window_profile(
     campaigns: DataFrame,
     cfg: ReportConfig = ReportConfig(),
     keys: Sequence[str] = RUN_KEYS,
-    small: bool | None = None,
 ) -> DataFrame:
     """Per campaign row and kind: opens or clicks before issue, within the period and after."""
     issues = campaigns.select(*keys, ID, NAME, "issue_date").where(F.col(ID).isNotNull())
-    issues = sized_broadcast(issues) if small is None else broadcast_if(issues, small)
     events = engagement_rows(scan).select(*keys, ID, "event", "date")
     age = F.datediff("date", "issue_date")
     return (
@@ -493,7 +482,7 @@ def _recipients_chunk(seen_by_shard: DataFrame, campaigns: DataFrame, runs: Sequ
         return F.when(hit, acc.bitwiseOR(_bit(i))).otherwise(acc)
 
     indexes = F.sequence(F.lit(0), F.lit(n - 1))
-    masked = seen_by_shard.join(sized_broadcast(per_id), ID).select(
+    masked = seen_by_shard.join(per_id, ID).select(
         ID, "event", "email", F.aggregate(indexes, F.lit(0).cast("long"), counts_for).alias("_mask")
     )
     masks = masked.where(F.col("_mask") != 0).groupBy(ID, "event", "email").agg(F.bit_or("_mask").alias("_mask"))

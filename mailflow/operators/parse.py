@@ -38,7 +38,7 @@ def _strict_integer(value: Column, key: str) -> Column:
 def _strict_email(value: Column) -> Column:
     text = scalar_text(value)
     bad = text.isNotNull() & ~text.contains("@")
-    return F.when(bad, F.raise_error(F.concat(F.lit("address without '@': "), text))).otherwise(text)
+    return F.when(bad, F.raise_error(F.lit("address without '@'"))).otherwise(text)
 
 
 def parse_elements(landing: DataFrame, strict: bool = False) -> DataFrame:
@@ -62,7 +62,7 @@ def parse_elements(landing: DataFrame, strict: bool = False) -> DataFrame:
         if key in INTEGER_KEYS:
             out = _strict_integer(v, key) if strict else scalar_integer(v)
             if key == "timestamp":
-                out = F.timestamp_seconds(out)
+                out = F.timestamp_micros(F.try_multiply(out, F.lit(1_000_000)))  # NULL beyond the range
             return out.alias(key)
         if key == "email" and strict:
             return _strict_email(v).alias(key)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailflow.config import RefreshConfig, ReportConfig, report_window, utc_day
-from mailflow.operators.campaigns import ID, NAME, campaign_delivery, campaign_rows, measured_small, report_scan, run_shards
+from mailflow.operators.campaigns import ID, NAME, campaign_delivery, campaign_rows, report_scan, run_shards
 from mailflow.operators.checks import (
     campaign_name_conflicts,
     shard_changes,
@@ -56,7 +56,7 @@ from mailflow.plans.report import ReportRun
 from mailflow.schemas import DAILY_COLUMNS, DAILY_SCHEMA, LANDING_COLUMNS, LANDING_SCHEMA, QUARANTINE_SCHEMA
 from mailflow.functions.time import local_date
 from mailflow.sources.daily import read_daily, replace_shards, shard_range as read_range, write_daily
-from mailflow.sources.landing import read_landing, spread_scan, with_partition_time, write_landing
+from mailflow.sources.landing import read_landing, with_partition_time, write_landing
 from mailflow.sources.requests import read_keys, read_requests_table, write_quarantine
 from mailflow.sources.workspace import new_work_dir
 
@@ -74,18 +74,16 @@ def table(tables_dir: str, name: str) -> str:
 
 
 def landing_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return spread_scan(read_landing(spark, table(tables_dir, "mail_landing")))
+    return read_landing(spark, table(tables_dir, "mail_landing"))
 
 
 def daily_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(DAILY_SCHEMA).parquet(table(tables_dir, "mail_events_daily"))
 
 
-def public_keys(spark: SparkSession, tables_dir: str, limit: int = 64) -> list[str]:
-    """Published verification keys. The key table holds a handful of rows; more is an error."""
-    rows = read_keys(spark, table(tables_dir, "webhook_keys")).select("public_key").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} verification keys")
+def public_keys(spark: SparkSession, tables_dir: str) -> list[str]:
+    """All published verification keys. The key table does not grow with the requests."""
+    rows = read_keys(spark, table(tables_dir, "webhook_keys")).select("public_key").distinct().collect()
     return [r["public_key"] for r in rows if r["public_key"]]
 
 
@@ -330,16 +328,15 @@ def campaign_summary_backfill(
     lo = min(w[1] for w in windows)
     hi = max(w[2] for w in windows)
     rows = read_range(daily_of(spark, tables_dir), lo, hi).withColumn("date", local_date("timestamp", cfg.time_zone))
-    # Cached so that the parts of the state come from one scan.
-    per_shard = summary_state(rows, keys=("event_date",)).persist(StorageLevel.MEMORY_AND_DISK)
+    per_shard = summary_state(rows, keys=("event_date",))
     small = per_shard.where(F.col("part").isin("k", "e")).join(F.broadcast(run_shards(spark, runs, cfg)), "event_date")
     state = merge_state(small, keys)
     stats = state.where(F.col("part") == "k").select(*keys, ID, F.col("name").alias(NAME), "event", "first_date", "n")
     counts = state.where(F.col("part") == "e").select(*keys, ID, "event", F.col("day").alias("date"), "n")
-    campaigns, small = measured_small(campaign_rows(stats, cfg, keys))
+    campaigns = campaign_rows(stats, cfg, keys)
     seen = per_shard.where(F.col("part") == "u").select("event_date", ID, "event", "email", "first_date")
     recipients = run_recipients(seen, campaigns, windows, cfg)
-    totals = engagement_totals(campaigns, counts, None, cfg, keys, recipients=recipients, small=small)
+    totals = engagement_totals(campaigns, counts, None, cfg, keys, recipients=recipients)
     return campaign_summary(totals, keys)
 
 
@@ -386,7 +383,7 @@ def engagement_window_profile(
 ) -> DataFrame:
     """Per campaign row and kind: opens or clicks before issue, in the window and after."""
     run = _run(spark, tables_dir, now, cfg)
-    return window_profile(run.scan, run.campaigns, cfg, small=run.small).drop("cutoff")
+    return window_profile(run.scan, run.campaigns, cfg).drop("cutoff")
 
 
 def approx_campaign_reach(

@@ -9,9 +9,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from mailflow.config import ReportConfig
-from mailflow.operators.campaigns import RUN_KEYS, campaign_delivery, measured_small, with_window_end
-from pyspark import StorageLevel
-
+from mailflow.operators.campaigns import RUN_KEYS, campaign_delivery, with_window_end
 from mailflow.operators.engagement import (
     campaign_summary,
     day_counts,
@@ -26,27 +24,17 @@ from mailflow.operators.engagement import (
 class ReportRun:
     """Intermediate results of one report run (or of many runs keyed by ``run_date``).
 
-    ``scan`` comes from ``report_scan`` or ``backfill_scan``. Campaign rows
-    are cached: every report joins them at least twice and they are small.
+    ``scan`` comes from ``report_scan``. Nothing runs and nothing is cached
+    until a report is read.
     """
 
     scan: DataFrame
     cfg: ReportConfig = field(default_factory=ReportConfig)
     keys: Sequence[str] = RUN_KEYS
 
-    @cached_property
-    def _measured(self) -> tuple[DataFrame, bool]:
-        return measured_small(campaign_delivery(self.scan, self.cfg, self.keys))
-
     @cached_property
     def campaigns(self) -> DataFrame:
-        """Campaign rows, cached and measured once for every broadcast decision."""
-        return self._measured[0]
-
-    @property
-    def small(self) -> bool:
-        """Whether the campaign rows (and frames with no more rows) may be broadcast."""
-        return self._measured[1]
+        return campaign_delivery(self.scan, self.cfg, self.keys)
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -61,7 +49,6 @@ class ReportRun:
             first_seen(self.scan, self.keys),
             self.cfg,
             self.keys,
-            small=self.small,
         )
 
     @cached_property
@@ -70,9 +57,9 @@ class ReportRun:
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return engagement_pairs(self.scan, self.campaigns, self.cfg, self.keys, small=self.small)
+        return engagement_pairs(self.scan, self.campaigns, self.cfg, self.keys)
 
     @cached_property
     def base(self) -> DataFrame:
-        """Pairs reduced by ``engagement_base``, cached (spilling to disk) for the series."""
-        return engagement_base(self.pairs, self.keys).persist(StorageLevel.MEMORY_AND_DISK)
+        """Pairs reduced by ``engagement_base``."""
+        return engagement_base(self.pairs, self.keys)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mailflow.config import RefreshConfig, ReportConfig, utc_day
 from mailflow.plans.jobs import DAILY_RUN, LANDING_RUN, REBUILD_FIRST, landing_of, public_keys, table
-from mailflow.schemas import EVENT_SCHEMA, LANDING_SCHEMA, QUARANTINE_SCHEMA
+from mailflow.schemas import EVENT_SCHEMA, LANDING_SCHEMA
 from mailflow.sources.daily import read_daily
 from mailflow.sources.workspace import new_work_dir
 from mailflow.streaming.events import dedup_stream, parse_stream, refresh_days_stream as refresh_days
@@ -53,11 +53,11 @@ def refresh_days_stream(
     q = refresh_days(
         spark,
         landing_stream(spark, path),
-        landing_of(spark, tables_dir),
+        lambda: landing_of(spark, tables_dir),
         f"{work}/daily",
         f"{work}/checkpoint",
         first,
-        now,
+        lambda: now,
         refresh,
     )
     q.awaitTermination()
@@ -121,7 +121,3 @@ def ingest_requests_stream(spark: SparkSession, tables_dir: str, work: str | Non
     for q in queries:
         q.awaitTermination()
     return spark.read.schema(LANDING_SCHEMA).parquet(f"{work}/landing")
-
-
-def quarantine_of_stream(spark: SparkSession, work: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(f"{work}/quarantine")

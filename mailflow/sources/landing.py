@@ -34,20 +34,3 @@ def landing_scan(landing: DataFrame, days: list, include_buffered: bool = True)
     if include_buffered:
         cond = cond | F.col("ingest_date").isNull()
     return landing.where(cond)
-
-
-def spread_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than cores.
-
-    Parsing JSON batches is CPU-bound; a table stored as a few large files
-    would otherwise be parsed by a few tasks. Large tables already have more
-    splits than cores and are left as they are (no shuffle). Round-robin
-    repartitioning sorts rows first, so a retried task sees the same rows.
-    """
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without the RDD API (Spark Connect) keep the scan as it is.
-        return df
-    return df.repartition(target) if splits < target else df

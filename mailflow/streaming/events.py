@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,11 +55,11 @@ def dedup_stream(
 def refresh_days_stream(
     spark: SparkSession,
     landing_stream: DataFrame,
-    landing_table: DataFrame,
+    landing_table: Callable[[], DataFrame],
     daily_path: str,
     checkpoint: str,
     first: date,
-    now: datetime,
+    clock: Callable[[], datetime],
     refresh: RefreshConfig = RefreshConfig(),
     available_now: bool = True,
 ) -> StreamingQuery:
@@ -66,16 +67,18 @@ def refresh_days_stream(
 
     Each micro-batch finds the shards its rows can reach and rebuilds just
     those from the landing table with the deadline rule (today's shard is
-    provisional: arrivals up to ``now``), replacing them whole. Rebuilds are
+    provisional: arrivals so far), replacing them whole. The table's files and
+    the time are read anew for each micro-batch, so a stream may keep running. Rebuilds are
     deterministic, so a batch replayed after a restart writes the same shards.
     """
-    today = utc_day(now)
 
     def rebuild(batch: DataFrame, batch_id: int) -> None:
+        now = clock()
+        today = utc_day(now)
         days = sorted(r["event_date"] for r in touched_shards(batch, first, today, refresh).collect())
         if not days:
             return
-        shards = rebuild_days(landing_table, days[0], days[-1], refresh, now).where(
+        shards = rebuild_days(landing_table(), days[0], days[-1], refresh, now).where(
             F.col("event_date").isin(*days)
         )
         replace_shards(spark, shards, daily_path, days)

@@ -67,7 +67,7 @@ def test_refresh_stream_equals_rebuilt_shards(spark, sf001, work):
 
     def start():
         table = spark.read.schema(LANDING_SCHEMA).parquet(src)
-        return [refresh_days_stream(spark, landing_stream(spark, src, max_files=2), table, f"{work}/daily", f"{work}/cp", first, NOW)]
+        return [refresh_days_stream(spark, landing_stream(spark, src, max_files=2), lambda: table, f"{work}/daily", f"{work}/cp", first, lambda: NOW)]
 
     run_twice(a, b, src, start)
     got = read_daily(spark, f"{work}/daily").collect()
