@@ -26,7 +26,6 @@ from __future__ import annotations
 
 import os
 import uuid
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
