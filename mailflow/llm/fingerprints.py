@@ -22,11 +22,11 @@ KEPT_PART = 8
 
 def with_fingerprint(df: DataFrame, text: str, name: str, size: int = SHINGLE_WORDS, part: int = KEPT_PART) -> DataFrame:
     """Add the sorted array of kept hashes of a text column."""
-    below = -(1 << 63) + (1 << 64) // part
+    highest = -(1 << 63) + (1 << 64) // part - 1
     words = F.filter(F.split(F.lower(F.coalesce(F.col(text), F.lit(""))), r"[\x20\x09-\x0D]+"), lambda w: w != "")
     rolled = F.transform(name, lambda h, i: F.xxhash64(h, *[F.get(name, i + k) for k in range(1, size)]))
     whole = F.slice(rolled, 1, F.greatest(F.lit(1), F.size(name) - (size - 1)))  # beyond it words are missing
-    kept = F.array_sort(F.array_distinct(F.filter(name, lambda h: h < below)))
+    kept = F.array_sort(F.array_distinct(F.filter(name, lambda h: h <= highest)))
     for step in (F.transform(words, lambda w: F.xxhash64(w)), whole, F.when(F.size(name) > 0, F.struct(kept.alias("kept"), F.array(F.array_min(name)).alias("least")))):
         df = df.withColumn(name, step)
     kept, least = F.col(name)["kept"], F.col(name)["least"]
