@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailflow.llm.storage import written
+from mailflow.llm.storage import removed, written
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -21,12 +21,17 @@ def components(links: DataFrame) -> DataFrame:
         least = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("b"))
         least = written(least.select("id", F.least("id", "b").alias("to")), "link-targets")
         if found is None:
-            found = least.withColumnRenamed("to", "component")
+            found = written(least.withColumnRenamed("to", "component"), "components")
         else:
-            moved = least.withColumnRenamed("id", "component")
-            found = found.join(moved, "component", "left").select("id", F.coalesce("to", "component").alias("component"))
-        found = written(found, "components")
+            moved, earlier = least.withColumnRenamed("id", "component"), found
+            found = earlier.join(moved, "component", "left").select("id", F.coalesce("to", "component").alias("component"))
+            found = written(found, "components")
+            removed(earlier)
         ends = links.join(least.withColumnsRenamed({"id": "a", "to": "to_a"}), "a").join(least.withColumnsRenamed({"id": "b", "to": "to_b"}), "b")
-        links = written(ends.filter("to_a <> to_b").select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b")).distinct(), "links")
+        ends = ends.filter("to_a <> to_b").select(F.least("to_a", "to_b").alias("a"), F.greatest("to_a", "to_b").alias("b"))
+        left = written(ends.distinct(), "links")
+        removed(links, least)
+        links = left
         if links.isEmpty():
+            removed(links)
             return found

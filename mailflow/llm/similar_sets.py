@@ -35,7 +35,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailflow.llm.components import components
-from mailflow.llm.storage import written
+from mailflow.llm.storage import removed, written
 from mailflow.llm.words import SPACED, mixed, shingles, words_of
 
 SHINGLE_WORDS = 5
@@ -217,7 +217,9 @@ def shared_lists(described: DataFrame, small: int) -> DataFrame:
         return pa.ListArray.from_arrays(pa.array(upto), pa.array(values[kept]))
 
     entries = keyed.select(F.explode(in_lists("keys")).alias("key"), "node").distinct()
-    return written(entries.join(leaders.select("key", "leader"), "key"), "shingle-lists")
+    lists = written(entries.join(leaders.select("key", "leader"), "key"), "shingle-lists")
+    removed(leaders)
+    return lists
 
 
 def _still_apart(lists: DataFrame, marks: DataFrame, joined: DataFrame) -> DataFrame:
