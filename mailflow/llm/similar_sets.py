@@ -31,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -44,6 +45,8 @@ COUNTERS, COUNTERS_IN_ROW = 1 << 21, 1 << 16
 #: Writing a list entry costs about as much as scanning so many.
 WRITE_COST = 32
 BITMAP_WORDS = 16
+#: Pairs whose sets a task holds together.
+PAIRS_AT_ONCE = 64
 #: Bits of the tables that keep most unneeded rows from being moved.
 MARKS = 1 << 25
 
@@ -140,28 +143,41 @@ def _bitmaps(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.packbits((counts & 1).astype(np.uint8).reshape(-1, width), axis=1).view(np.int64)
 
 
-def _sets_of(table: np.ndarray):
-    """The sets of all texts whose node is marked in the table."""
+def _texts_of(ids: np.ndarray, nodes: np.ndarray):
+    """The texts, compressed, of documents whose id and whose node are marked in the tables."""
 
-    def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor().compress
         for batch in batches:
+            doc_ids = batch.column("doc_id")
+            batch = batch.filter(pa.array(marked(ids, doc_ids.fill_null(0).to_numpy()) | doc_ids.is_null().to_numpy(zero_copy_only=False)))
             for words in words_of(batch.column("text"), SPACED):
-                sets, bounds = shingles(words, SHINGLE_WORDS)
-                nodes = set_hashes(sets, bounds)
-                wanted = np.flatnonzero(marked(table, nodes) & (np.diff(bounds) > 0))
-                packed = [sets[bounds[i] : bounds[i + 1]].tobytes() for i in wanted.tolist()]
-                yield pa.RecordBatch.from_arrays([pa.array(nodes[wanted]), pa.array(packed, pa.binary())], names=["node", "members"])
+                hashes = set_hashes(*shingles(words, SHINGLE_WORDS))
+                wanted = np.flatnonzero(marked(nodes, hashes) & (words.counts > 0))
+                packed = [pack(batch.column("text")[words.first + i].as_buffer()) for i in wanted.tolist()]
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[wanted]), pa.array(packed, pa.binary())], names=["node", "packed"])
+
+    return texts
+
 
-    return members
+def _sets_of(packed: pa.Array) -> list[np.ndarray]:
+    """The sets of compressed texts; a text that repeats is read once."""
+    unpack, found = zstandard.ZstdDecompressor().decompress, []
+    once = packed.dictionary_encode()
+    for words in words_of(pa.array([unpack(t.as_buffer()) for t in once.dictionary], pa.binary()), SPACED):
+        sets, bounds = shingles(words, SHINGLE_WORDS)
+        found += np.split(sets, bounds[1:-1])
+    return [found[i] for i in once.indices.to_pylist()]
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         near = []
-        for a, b in zip(batch.column("members_a"), batch.column("members_b"), strict=True):
-            a, b = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
-            shared = len(np.intersect1d(a, b, assume_unique=True))
-            near.append(100 * shared >= 80 * (len(a) + len(b) - shared))
+        for first in range(0, batch.num_rows, PAIRS_AT_ONCE):
+            pairs = batch.slice(first, PAIRS_AT_ONCE)
+            for a, b in zip(_sets_of(pairs.column("packed_a")), _sets_of(pairs.column("packed_b")), strict=True):
+                shared = len(np.intersect1d(a, b, assume_unique=True))
+                near.append(100 * shared >= 80 * (len(a) + len(b) - shared))
         yield pa.RecordBatch.from_arrays([batch.column("a"), batch.column("b")], names=["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
@@ -172,15 +188,22 @@ def may_be_similar(a: str, b: str) -> Column:
     return (5 * small >= 4 * large) & (9 * differ <= small + large)
 
 
-def verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those pairs (a, b) of nodes whose sets are similar."""
-    pairs = written(pairs, "node-pairs")
-    needed = bit_table(pairs.select(F.explode(F.array("a", "b")).alias("id")))
-    sets = docs.select("text").mapInArrow(_sets_of(needed), "node bigint, members binary")
-    sets = written(sets.groupBy("node").agg(F.min("members").alias("members")), "compared-sets")
+def verified(pairs: DataFrame, named: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those pairs (a, b) of nodes whose sets are similar.
+
+    One text for each node is moved, found by the smallest doc_id that `named` has for it.
+    """
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    ids = named.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("id")).filter("id is not null")
+    texts = _texts_of(bit_table(ids), bit_table(nodes.select(F.col("node").alias("id"))))
+    texts = docs.select("doc_id", "text").mapInArrow(texts, "node bigint, packed binary")
+    texts = written(texts.groupBy("node").agg(F.min("packed").alias("packed")), "compared-texts")
+    both = pairs
     for side in "ab":
-        pairs = pairs.join(sets.select(F.col("node").alias(side), F.col("members").alias(f"members_{side}")), side)
-    return written(pairs.select("a", "b", "members_a", "members_b").mapInArrow(_similar, "a bigint, b bigint"), "node-links")
+        both = both.join(texts.select(F.col("node").alias(side), F.col("packed").alias(f"packed_{side}")), side)
+    links = written(both.select("a", "b", "packed_a", "packed_b").mapInArrow(_similar, "a bigint, b bigint"), "node-links")
+    removed(texts)
+    return links
 
 
 def small_size(counts: np.ndarray) -> int:
@@ -228,9 +251,12 @@ def _still_apart(lists: DataFrame, marks: DataFrame, joined: DataFrame) -> DataF
     placed = written(placed.withColumn("component", F.coalesce("component", "node")), "placed-nodes")
     several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     entries = written(placed.join(several.select("key"), "key", "left_semi").join(marks, "node"), "list-entries")
+    removed(placed)
     a, b = entries.alias("a"), entries.alias("b")
     near = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & may_be_similar("a", "b")
-    return a.join(b, near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    pairs = written(a.join(b, near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), "node-pairs")
+    removed(entries)
+    return pairs
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -243,16 +269,21 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     listed = lists.select("node").distinct()
     marks = described.select("node", "size", *BITS).join(listed, "node", "left_semi").distinct()
     marks = written(marks, "set-marks")
+    named = written(described.select("doc_id", "size", "node"), "set-names")
+    removed(described)
 
     met = lists.filter("node <> leader").groupBy("node", "leader").count()
     led = met.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
     led = led.alias("led").join(marks.alias("a"), F.col("led.node") == F.col("a.node")).join(marks.alias("b"), F.col("led.leader") == F.col("b.node"))
-    links = verified(led.filter(may_be_similar("a", "b")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")), docs)
+    led = led.filter(may_be_similar("a", "b")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    links = verified(written(led, "node-pairs"), named, docs)
     joined = components(links)
-    more = verified(_still_apart(lists, marks, joined), docs)
+    apart = _still_apart(lists, marks, joined)
+    removed(lists, marks)
+    more = verified(apart, named, docs)
     if not more.isEmpty():
         joined = components(links.unionByName(more))
-    named = described.select("doc_id", "size", "node").join(joined.withColumnRenamed("id", "node"), "node", "left")
+    named = named.join(joined.withColumnRenamed("id", "node"), "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
     names = named.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return named.join(names, "component", "left").select(
