@@ -11,7 +11,9 @@ one node; the rest is a set similarity join that loses no link:
    the pairs costs as much as scanning the longer lists. Sets just above it go into both.
 3. Each set is compared with the list leader that it meets most often. Most members of a
    group of near copies are linked after that.
-4. Members of a list that are still apart are compared with each other. Sizes and a parity
+4. While lists hold many members that are still apart, each list gets another leader and
+   the comparison is repeated, until it links less than a hundredth of all nodes.
+5. Members of a list that are still apart are compared with each other. Sizes and a parity
    bitmap, from which a least number of differing shingles follows, rule out most pairs
    within the join. The sets themselves decide about the rest.
 
@@ -47,6 +49,8 @@ WRITE_COST = 32
 BITMAP_WORDS = 16
 #: Pairs whose sets a task holds together.
 PAIRS_AT_ONCE = 64
+#: Lists with more pairs than this for each entry get new leaders before all pairs are compared.
+PAIRS_PER_ENTRY = 8
 #: Bits of the tables that keep most unneeded rows from being moved.
 MARKS = 1 << 25
 
@@ -246,17 +250,37 @@ def shared_lists(described: DataFrame, small: int) -> DataFrame:
 
 
 def _still_apart(lists: DataFrame, marks: DataFrame, joined: DataFrame) -> DataFrame:
-    """Pairs of one list that are in different components and may be similar."""
+    """Entries, with their marks, of the lists that hold nodes of different components."""
     placed = lists.select("key", "node").join(joined.withColumnRenamed("id", "node"), "node", "left")
     placed = written(placed.withColumn("component", F.coalesce("component", "node")), "placed-nodes")
     several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     entries = written(placed.join(several.select("key"), "key", "left_semi").join(marks, "node"), "list-entries")
     removed(placed)
+    return entries
+
+
+def _many_pairs(entries: DataFrame) -> bool:
+    """Whether the lists hold far more pairs of nodes that are apart than they have entries."""
+    parts = entries.groupBy("key", "component").agg(F.count("*").cast("double").alias("n")).groupBy("key")
+    parts = parts.agg(F.sum("n").alias("n"), F.sum(F.col("n") * F.col("n")).alias("within"))
+    entries, pairs = parts.agg(F.sum("n"), F.sum(F.col("n") * F.col("n") - F.col("within")) / 2).first()
+    return (pairs or 0) > PAIRS_PER_ENTRY * (entries or 0)
+
+
+def _led_pairs(entries: DataFrame, turn: int) -> DataFrame:
+    """Each node with one other that leads a list of both in this turn and may be similar."""
+    own = F.struct("node", "component", "size", *BITS)
+    leaders = entries.groupBy("key").agg(F.max_by(own, F.xxhash64("key", "node", F.lit(turn))).alias("leader"))
+    met = entries.select("key", own.alias("own")).join(leaders, "key")
+    met = met.filter(F.col("own.component") != F.col("leader.component")).filter(may_be_similar("own", "leader"))
+    return met.groupBy(F.col("own.node").alias("a")).agg(F.max("leader.node").alias("b"))
+
+
+def _all_pairs(entries: DataFrame) -> DataFrame:
+    """Pairs of one list that are in different components and may be similar."""
     a, b = entries.alias("a"), entries.alias("b")
     near = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & may_be_similar("a", "b")
-    pairs = written(a.join(b, near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct(), "node-pairs")
-    removed(entries)
-    return pairs
+    return a.join(b, near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
 def similar_documents(docs: DataFrame) -> DataFrame:
@@ -277,10 +301,20 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     led = led.alias("led").join(marks.alias("a"), F.col("led.node") == F.col("a.node")).join(marks.alias("b"), F.col("led.leader") == F.col("b.node"))
     led = led.filter(may_be_similar("a", "b")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     links = verified(written(led, "node-pairs"), named, docs)
-    joined = components(links)
-    apart = _still_apart(lists, marks, joined)
+    joined, turn, useful = components(links), 0, True
+    while True:
+        entries = _still_apart(lists, marks, joined)
+        if not useful or not _many_pairs(entries):
+            break
+        turn += 1
+        more = verified(written(_led_pairs(entries, turn), "node-pairs"), named, docs)
+        removed(entries)
+        useful = 100 * more.count() > marks.count()
+        links = links.unionByName(more)
+        joined = components(links)
     removed(lists, marks)
-    more = verified(apart, named, docs)
+    more = verified(written(_all_pairs(entries), "node-pairs"), named, docs)
+    removed(entries)
     if not more.isEmpty():
         joined = components(links.unionByName(more))
     named = named.join(joined.withColumnRenamed("id", "node"), "node", "left")
