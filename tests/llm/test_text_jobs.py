@@ -128,6 +128,14 @@ def test_repeated_lines_stay_once(spark):
     assert found == {1: (2, 0, rows[0][1]), 2: (3, 1, "--\nother"), 3: (1, 0, ""), None: (1, 1, "")}
 
 
+def test_lines_with_an_edited_word_stay_once(spark):
+    line = "the quick brown fox jumps over the lazy dog near the river bank today"
+    edited = [line.replace("lazy", "tired"), line.replace("fox", "red fox"), line.replace("near ", ""), "two other words than those of any line above"]
+    rows = [(i, text) for i, text in enumerate([line, *edited])]
+    found = fuzzy_lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id int, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found} == {0: 0, 1: 1, 2: 1, 3: 1, 4: 0}
+
+
 def test_archives_round_trip_in_chunks(spark, work, monkeypatch):
     monkeypatch.setattr(warc, "CHUNK_BYTES", 64)
     pages = [(1, "http://a\r\nb", "é" * 100), (2, None, "é" * 100), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "u", "é" * 100)]
