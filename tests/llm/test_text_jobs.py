@@ -136,6 +136,11 @@ def test_lines_with_an_edited_word_stay_once(spark):
     assert {r.doc_id: r.n_removed for r in found} == {0: 0, 1: 1, 2: 1, 3: 1, 4: 0}
 
 
+def test_a_fifth_of_a_line_may_differ(spark):
+    allowed = spark.range(1, 200).select("id", fuzzy_lines.allowed_edits(F.col("id")).alias("edits")).collect()
+    assert all(r.edits == r.id // 5 for r in allowed)
+
+
 def test_archives_round_trip_in_chunks(spark, work, monkeypatch):
     monkeypatch.setattr(warc, "CHUNK_BYTES", 64)
     pages = [(1, "http://a\r\nb", "é" * 100), (2, None, "é" * 100), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (None, "u", "é" * 100)]
