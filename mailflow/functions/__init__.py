@@ -1,23 +0,0 @@
-"""Column expressions shared by the operators. All are built-in Spark
-expressions, so they stay inside whole-stage code generation."""
-
-from mailflow.functions.json import body_text, event_fields, json_elements, scalar_integer, scalar_text
-from mailflow.functions.text import email_domain, header_value, url_path, url_query
-from mailflow.functions.time import local_date, utc_date, utc_midnight
-from mailflow.functions.windows import keep_first
-
-__all__ = [
-    "body_text",
-    "email_domain",
-    "event_fields",
-    "header_value",
-    "json_elements",
-    "keep_first",
-    "local_date",
-    "scalar_integer",
-    "scalar_text",
-    "url_path",
-    "url_query",
-    "utc_date",
-    "utc_midnight",
-]

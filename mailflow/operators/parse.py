@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from mailflow.functions.json import (
     INTEGER_KEYS,
-    INTEGER_TEXT,
     PAYLOAD_KEYS,
     body_text,
     event_fields,
@@ -27,18 +26,14 @@ from mailflow.schemas import EVENT_COLUMNS
 ORDER_COLUMNS = ("message_id", "element_pos", "ingest_date")
 
 
-def _strict_integer(value: Column, key: str) -> Column:
-    """Integer value of a key; raises when a scalar is present but is not an integer."""
-    text = scalar_text(value)
-    parsed = scalar_integer(value)
-    bad = text.isNotNull() & (parsed.isNull() | ~text.rlike(INTEGER_TEXT))
-    return F.when(bad, F.raise_error(F.concat(F.lit(f"non-integer {key}: "), text))).otherwise(parsed)
-
-
-def _strict_email(value: Column) -> Column:
-    text = scalar_text(value)
-    bad = text.isNotNull() & ~text.contains("@")
-    return F.when(bad, F.raise_error(F.lit("address without '@'"))).otherwise(text)
+def _checked(fields: Column) -> Column:
+    """True, or an error when an id or timestamp isn't an integer or an address has no '@'."""
+    wrong = F.when(~scalar_text(fields["email"]).contains("@"), F.raise_error(F.lit("address without '@'")))
+    for key in INTEGER_KEYS:
+        text = scalar_text(fields[key])
+        bad = text.isNotNull() & scalar_integer(fields[key]).isNull()
+        wrong = wrong.when(bad, F.raise_error(F.concat(F.lit(f"non-integer {key}: "), text)))
+    return wrong.cast("boolean").isNull()
 
 
 def parse_elements(landing: DataFrame, strict: bool = False) -> DataFrame:
@@ -47,7 +42,8 @@ def parse_elements(landing: DataFrame, strict: bool = False) -> DataFrame:
     Output: the 18 event columns, then ``message_id``, ``element_pos`` (0-based
     position in the array) and ``ingest_date`` of the landing row. Copies are
     kept. With ``strict`` the job fails on a non-integer timestamp or id, or
-    an address without '@'; otherwise those values become NULL.
+    an address without '@', whichever columns are read; otherwise those
+    values become NULL.
     """
     elements = landing.select(
         F.posexplode(json_elements(body_text("data"))).alias("element_pos", "element"),
@@ -56,16 +52,16 @@ def parse_elements(landing: DataFrame, strict: bool = False) -> DataFrame:
         "ingest_date",
     )
     parsed = elements.select(event_fields(F.col("element")).alias("f"), *ORDER_COLUMNS, "publish_time")
+    if strict:
+        parsed = parsed.where(_checked(F.col("f")))
 
     def value(key: str) -> Column:
         v = F.col("f")[key]
         if key in INTEGER_KEYS:
-            out = _strict_integer(v, key) if strict else scalar_integer(v)
+            out = scalar_integer(v)
             if key == "timestamp":
                 out = F.timestamp_micros(F.try_multiply(out, F.lit(1_000_000)))  # NULL beyond the range
             return out.alias(key)
-        if key == "email" and strict:
-            return _strict_email(v).alias(key)
         return scalar_text(v).alias(key)
 
     cols = [value(k) for k in PAYLOAD_KEYS]

@@ -1,19 +0,0 @@
-"""Readers and writers of the pipeline's tables, all with fixed schemas."""
-
-from mailflow.sources.daily import read_daily, replace_shards, write_daily
-from mailflow.sources.landing import read_landing, with_partition_time, write_landing
-from mailflow.sources.requests import read_keys, read_requests_table, write_quarantine
-from mailflow.sources.workspace import new_work_dir
-
-__all__ = [
-    "new_work_dir",
-    "read_daily",
-    "read_keys",
-    "read_landing",
-    "read_requests_table",
-    "replace_shards",
-    "with_partition_time",
-    "write_daily",
-    "write_landing",
-    "write_quarantine",
-]

@@ -17,6 +17,10 @@ INTEGER = re.compile(r"^[+-]?[0-9]+$")
 INTEGER_KEYS = {"timestamp", "marketing_campaign_id", "sg_user_id"}
 
 
+class Number(str):
+    """A JSON number, as it was sent."""
+
+
 def _text(v):
     if v is None or isinstance(v, (list, dict)):
         return None
@@ -26,11 +30,7 @@ def _text(v):
 
 
 def _integer(v):
-    if isinstance(v, bool):
-        return None
-    if isinstance(v, int):
-        return v if -(2**63) <= v < 2**63 else None
-    if isinstance(v, str) and INTEGER.match(v):
+    if isinstance(v, str) and INTEGER.fullmatch(v):
         n = int(v)
         return n if -(2**63) <= n < 2**63 else None
     return None
@@ -42,7 +42,7 @@ def python_parse(row):
         return []
     text = bytes(row["data"]).decode("utf-8", errors="replace")
     try:
-        elements = json.loads(text)
+        elements = json.loads(text, parse_float=Number, parse_int=Number)
     except ValueError:
         return []
     if not isinstance(elements, list):
@@ -125,6 +125,24 @@ def test_corner_values(spark):
     assert all(r["pt"] == dt.datetime(2026, 12, 1) for r in rows)
 
 
+def test_scalars_keep_their_text_and_containers_are_told_apart(spark):
+    # Made-up payloads for the test: strings that look like arrays and objects, and unusual numbers.
+    bodies = [
+        r'["{\"sg_event_id\":\"a\"}", {"sg_event_id":5.0,"attempt":1.50,"status":1e3,"reason":-0,"url":-12.5E-2}]',
+        r'[{"sg_event_id":"{\"a\":1.50}","attempt":"[1","status":"\u005b2","reason":"\\","url":"a \"{b\" 1.50,","category":[1.5]}]',
+        r'[{"sg_event_id":true,"attempt":"","timestamp":1e3,"marketing_campaign_id":"+5","event":{"x":"{"}}, [{"event":"open"}], 2.50]',
+        r'[{"event":1.5 2}]',
+        r'[{"event":01.5}]',
+        "[{\"event\":\"\uFDD0x\", \"url\": \"1.5\" , \"reason\": 12345678901234567890123 }]",
+    ]
+    landing = _landing(spark, [b.encode() for b in bodies])
+    want = [e for r in landing.collect() for e in python_parse(r)]
+    assert len(want) == 7
+    assert_same_rows(parse_events(landing).collect(), want)
+    values = {r["sg_event_id"]: r for r in parse_events(landing).collect() if r["attempt"]}
+    assert [values["5.0"][c] for c in ("attempt", "status", "reason", "url")] == ["1.50", "1e3", "-0", "-12.5E-2"]
+
+
 def test_buffered_rows_have_no_partition_time(spark):
     df = _landing(spark, [b'[{"sg_event_id":"a"}]'], day=None)
     assert parse_events(df).collect()[0]["pt"] is None
@@ -140,5 +158,5 @@ def test_strict_mode_fails_on_bad_values(spark):
         b'[{"sg_event_id":"a","email":"no-at-sign"}]',
         b'[{"sg_event_id":"a","timestamp":1.5}]',
     ):
-        with pytest.raises(Exception):
-            parse_events(_landing(spark, [bad]), strict=True).collect()
+        with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+            parse_events(_landing(spark, [bad]), strict=True).count()
