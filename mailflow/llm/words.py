@@ -76,10 +76,11 @@ class Words:
 
     first: int
     last: int
-    data: np.ndarray  # the texts' bytes, lower-cased
+    data: np.ndarray  # the texts' bytes
     starts: np.ndarray  # of each word in data
     ends: np.ndarray
     bounds: np.ndarray  # words of text i are bounds[i] to bounds[i + 1]
+    offsets: np.ndarray  # bytes of text i are offsets[i] to offsets[i + 1]
 
     @property
     def counts(self) -> np.ndarray:
@@ -119,12 +120,13 @@ def slices(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def words_of(column: pa.Array, kind: np.ndarray) -> Iterator[Words]:
-    """The lower-cased (A to Z only) words of every text, a slice of rows at a time."""
+def words_of(column: pa.Array, kind: np.ndarray, lower: bool = True) -> Iterator[Words]:
+    """The words of every text, a slice of rows at a time, with A to Z in lower case if asked."""
     data, offsets = text_buffers(column)
     for first, last in slices(offsets):
         at = offsets[first : last + 1] - offsets[first]
-        text = _LOWER[data[offsets[first] : offsets[last]]]
+        text = data[offsets[first] : offsets[last]]
+        text = _LOWER[text] if lower else text
         inside = np.zeros(len(text) + 2, dtype=bool)
         inside[1:-1] = kind[text]
         starts, ends = inside[1:] & ~inside[:-1], inside[:-1] & ~inside[1:]
@@ -132,7 +134,7 @@ def words_of(column: pa.Array, kind: np.ndarray) -> Iterator[Words]:
         joints = joints[inside[joints] & inside[joints + 1]]
         starts[joints] = ends[joints] = True
         starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
-        yield Words(first, last, text, starts, ends, np.searchsorted(starts, at))
+        yield Words(first, last, text, starts, ends, np.searchsorted(starts, at), at)
 
 
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
