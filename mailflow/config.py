@@ -38,6 +38,14 @@ class RefreshConfig:
     deadline: time = time(8, 0)
 
 
+@dataclass(frozen=True)
+class SignatureHeaders:
+    """Names, in any letter case, of the headers that carry a request's signature and its timestamp."""
+
+    signature: str = "X-Event-Webhook-Signature"
+    timestamp: str = "X-Event-Webhook-Timestamp"
+
+
 def as_utc(now: datetime) -> datetime:
     """The instant ``now`` as an aware UTC datetime; naive values are read as UTC."""
     if now.tzinfo is None:

@@ -28,6 +28,11 @@ def email_domain(email: Column | str) -> Column:
     return F.get(F.split(_col(email), "@"), 1)
 
 
+def address(email: Column | str) -> Column:
+    """The address that identifies a recipient: no outer spaces, lower case; NULL if empty."""
+    return F.nullif(F.lower(F.trim(_col(email))), F.lit(""))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case ASCII letters only; other characters are kept as they are."""
     return F.translate(text, _UPPER, _LOWER)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from mailflow.config import ReportConfig
 from mailflow.functions.text import url_path, url_query
-from mailflow.operators.campaigns import ID, NAME, RUN_KEYS, with_window_end
+from mailflow.operators.campaigns import ID, NAME, RUN_KEYS, campaign_rows, with_window_end
 from mailflow.schemas import DELIVERY_KINDS, ENGAGEMENT_KINDS
 
 SUMMARY_COLUMNS = (
@@ -48,21 +48,6 @@ def engagement_rows(scan: DataFrame) -> DataFrame:
     return scan.where(F.col("event").isin(*ENGAGEMENT_KINDS) & F.col(ID).isNotNull())
 
 
-def day_counts(scan: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
-    """Per (keys, id, kind, report date): number of opens or clicks."""
-    return engagement_rows(scan).groupBy(*keys, ID, "event", "date").agg(F.count(F.lit(1)).alias("n"))
-
-
-def first_seen(scan: DataFrame, keys: Sequence[str] = RUN_KEYS) -> DataFrame:
-    """Per (keys, id, kind, address): first report date; NULL addresses left out."""
-    return (
-        engagement_rows(scan)
-        .where(F.col("email").isNotNull())
-        .groupBy(*keys, ID, "event", "email")
-        .agg(F.min("date").alias("first_date"))
-    )
-
-
 def engagement_totals(
     campaigns: DataFrame,
     counts: DataFrame,
@@ -73,8 +58,8 @@ def engagement_totals(
 ) -> DataFrame:
     """Campaign rows with open and click totals and distinct recipients.
 
-    ``counts`` comes from ``day_counts`` and ``seen`` from ``first_seen``
-    (or pass ``recipients``: distinct recipients per keys, id and kind).
+    ``counts`` has the opens or clicks per (keys, id, kind, report date) and
+    ``seen`` each address's first date per (keys, id, kind) (or pass ``recipients``: distinct recipients per keys, id and kind).
     Pairs of every campaign row of an id count (so two names double the
     counts); recipients are distinct over all of them. Totals are NULL, not
     0, when the id has no pair of that kind.
@@ -417,14 +402,17 @@ def merge_state(state: DataFrame, keys: Sequence[str]) -> DataFrame:
     return state.groupBy(*keys, *STATE_KEYS).agg(F.min("first_date").alias("first_date"), F.sum("n").alias("n"))
 
 
-def summary_from_state(state: DataFrame, cfg: ReportConfig = ReportConfig(), keys: Sequence[str] = RUN_KEYS) -> DataFrame:
-    """The campaign summary computed from ``summary_state`` rows."""
-    from mailflow.operators.campaigns import campaign_rows
-
+def totals_from_state(state: DataFrame, cfg: ReportConfig = ReportConfig(), keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+    """Campaign rows with open and click totals, computed from ``summary_state`` rows."""
     k = state.where(F.col("part") == "k").select(*keys, ID, F.col("name").alias(NAME), "event", "first_date", "n")
     e = state.where(F.col("part") == "e").select(*keys, ID, "event", F.col("day").alias("date"), "n")
     u = state.where(F.col("part") == "u").select(*keys, ID, "event", "email", "first_date")
-    return campaign_summary(engagement_totals(campaign_rows(k, cfg, keys), e, u, cfg, keys), keys)
+    return engagement_totals(campaign_rows(k, cfg, keys), e, u, cfg, keys)
+
+
+def summary_from_state(state: DataFrame, cfg: ReportConfig = ReportConfig(), keys: Sequence[str] = RUN_KEYS) -> DataFrame:
+    """The campaign summary computed from ``summary_state`` rows."""
+    return campaign_summary(totals_from_state(state, cfg, keys), keys)
 
 
 def run_recipients(

@@ -8,6 +8,7 @@ to another day can still decide which copy wins.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -62,8 +63,9 @@ def rebuild_days(
     last: date,
     refresh: RefreshConfig = RefreshConfig(),
     now: datetime | None = None,
+    days: Collection[date] | None = None,
 ) -> DataFrame:
-    """Shards ``first`` to ``last`` as each day's next-morning run would have written them.
+    """Shards ``first`` to ``last``, or only ``days`` of them, as each day's next-morning run would have written them.
 
     Shard D reads landing rows of ingest days D and D+1 and buffered rows,
     published at or before D+1 at the deadline (or ``now``, if earlier). One
@@ -71,11 +73,12 @@ def rebuild_days(
     plus buffered) shards whose scan contains its landing row, dedup runs per
     (shard, id), and the date filter runs last.
     """
-    n_days = (last - first).days
+    days = days or [first + timedelta(days=i) for i in range((last - first).days + 1)]
     deadline_micros = (refresh.deadline.hour * 3600 + refresh.deadline.minute * 60) * 1_000_000
-    ingest_days = [first + timedelta(days=i) for i in range(n_days + 2)]
+    ingest_days = sorted({day + timedelta(days=i) for day in days for i in (0, 1)})
     elements = parse_elements(landing_scan(landing, ingest_days))
     tagged = elements.withColumn("event_date", F.explode(_candidate_shards(first, last, deadline_micros)))
+    tagged = tagged.where(F.col("event_date").isin(*days))
     deadline = F.timestamp_micros(
         F.unix_micros(utc_midnight(F.date_add("event_date", 1))) + F.lit(deadline_micros)
     )

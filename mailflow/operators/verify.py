@@ -29,12 +29,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from mailflow.config import SignatureHeaders
 from mailflow.functions.text import header_value
 from mailflow.functions.time import utc_date
 
-SIGNATURE_HEADER = "x-event-webhook-signature"
-TIMESTAMP_HEADER = "x-event-webhook-timestamp"
-
 # The checker below runs in Python workers, which need not have this package
 # installed; its code travels with the task instead.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -98,7 +96,9 @@ def signature_checker(public_keys: Sequence[str]):
     """A pandas iterator UDF returning True where a signature verifies under any key.
 
     ``public_keys`` are base64 DER SubjectPublicKeyInfo texts; they are
-    shipped with the function and decoded once per task.
+    shipped with the function and decoded once per task. Spark may repeat a
+    deterministic function in filters on its result; this one is declared
+    otherwise, so each signature is checked once.
     """
     keys_b64 = list(public_keys)
 
@@ -128,16 +128,16 @@ def signature_checker(public_keys: Sequence[str]):
             for k in keys:
                 ssl.lib.EVP_PKEY_free(k)
 
-    return F.pandas_udf(check, T.BooleanType())
+    return F.pandas_udf(check, T.BooleanType()).asNondeterministic()
 
 
-def request_fields(requests: DataFrame) -> DataFrame:
+def request_fields(requests: DataFrame, names: SignatureHeaders = SignatureHeaders()) -> DataFrame:
     """Requests with ``signature``, ``signed_at`` and ``body_bytes`` pulled out."""
     return requests.select(
         "request_id",
         "received_at",
-        header_value("headers", SIGNATURE_HEADER).alias("signature"),
-        header_value("headers", TIMESTAMP_HEADER).alias("signed_at"),
+        header_value("headers", names.signature).alias("signature"),
+        header_value("headers", names.timestamp).alias("signed_at"),
         "raw_body",
         F.octet_length("raw_body").cast("int").alias("body_bytes"),
         "headers",
@@ -159,13 +159,15 @@ def verdict(signature: Column, signed_at: Column, body: Column, public_keys: Seq
     )
 
 
-def verify_requests(requests: DataFrame, public_keys: Sequence[str]) -> DataFrame:
+def verify_requests(
+    requests: DataFrame, public_keys: Sequence[str], names: SignatureHeaders = SignatureHeaders()
+) -> DataFrame:
     """Every request with its verdict, fields and headers.
 
     Columns: request_id, received_at, verdict, signature, signed_at,
     raw_body, body_bytes, headers.
     """
-    fields = request_fields(requests)
+    fields = request_fields(requests, names)
     return fields.select(
         "request_id",
         "received_at",

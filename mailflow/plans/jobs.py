@@ -16,11 +16,10 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta, timezone
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailflow.config import RefreshConfig, ReportConfig, report_window, utc_day
+from mailflow.config import RefreshConfig, ReportConfig, SignatureHeaders, report_window, utc_day
 from mailflow.operators.campaigns import ID, NAME, campaign_delivery, campaign_rows, report_scan, run_shards
 from mailflow.operators.checks import (
     campaign_name_conflicts,
@@ -48,21 +47,23 @@ from mailflow.operators.engagement import (
     summary_state,
     window_profile,
 )
-from mailflow.operators.listing import LISTING_COLUMNS, event_listing
+from mailflow.operators.listing import LISTING_COLUMNS, TEST_ADDRESS, event_listing
 from mailflow.operators.parse import parse_elements, parse_events
 from mailflow.operators.shards import daily_lastday, daily_today, rebuild_days
 from mailflow.operators.verify import land_batches, quarantine, request_fields, verify_requests
 from mailflow.plans.report import ReportRun
-from mailflow.schemas import DAILY_COLUMNS, DAILY_SCHEMA, LANDING_COLUMNS, LANDING_SCHEMA, QUARANTINE_SCHEMA
+from mailflow.schemas import DAILY_COLUMNS, DAILY_SCHEMA, QUARANTINE_SCHEMA
 from mailflow.functions.time import local_date
-from mailflow.sources.daily import read_daily, replace_shards, shard_range as read_range, write_daily
-from mailflow.sources.landing import read_landing, with_partition_time, write_landing
+from mailflow.sources.daily import other_shards, read_daily, replace_shards, shard_range as read_range, write_daily
+from mailflow.sources.landing import read_landing, with_partition_time
 from mailflow.sources.requests import read_keys, read_requests_table, write_quarantine
-from mailflow.sources.workspace import new_work_dir
+from mailflow.sources.workspace import kept, new_work_dir
+from mailflow.streaming.ingest import store_requests
 
 UTC = timezone.utc
 DAILY_RUN = datetime(2026, 12, 1, 8, 0, tzinfo=UTC)
 LANDING_RUN = datetime(2026, 12, 31, 8, 0, tzinfo=UTC)
+MORNING_RUN = datetime(2027, 1, 1, 8, 0, tzinfo=UTC)
 REBUILD_FIRST = date(2026, 12, 1)
 REBUILD_LAST = date(2026, 12, 30)
 BACKFILL_FIRST = date(2026, 11, 1)
@@ -163,20 +164,34 @@ def merge_landing_into_daily(
 
     With ``output`` naming an existing daily table partitioned by
     ``event_date``, only the shards ``first``..``last`` are replaced there.
-    Without it, the merged table is written to a fresh folder in one job:
-    the stored shards outside the range plus the rebuilt ones.
+    Without it, the other shards are first copied to a fresh folder.
     """
     shards = rebuild_days(landing_of(spark, tables_dir), first, last, refresh)
     if output is not None:
         replace_shards(spark, shards, output, _days(first, last))
         return read_daily(spark, output)
     path = new_work_dir(spark, "daily")
-    stored = daily_of(spark, tables_dir)
-    kept = stored.where(~F.col("event_date").between(F.lit(first), F.lit(last)) | F.col("event_date").isNull())
-    write_daily(kept.select(*DAILY_COLUMNS).unionByName(shards), path)
+    write_daily(other_shards(daily_of(spark, tables_dir), first, last), path)
+    replace_shards(spark, shards, path, _days(first, last))
     return read_daily(spark, path)
 
 
+def refreshed_daily(
+    spark: SparkSession, tables_dir: str, landing: DataFrame, first: date, last: date, path: str | None = None
+) -> DataFrame:
+    """The daily table with shards ``first`` to ``last`` rebuilt from ``landing``.
+
+    Only these shards are written. At ``path`` they replace those of earlier
+    runs; if that is the daily table itself, they replace its own. All others
+    are read where they are.
+    """
+    stored, path = table(tables_dir, "mail_events_daily"), path or new_work_dir(spark, "daily")
+    replace_shards(spark, rebuild_days(landing, first, last), path, _days(first, last))
+    if path.rstrip("/") == stored:
+        return read_daily(spark, path)
+    return other_shards(daily_of(spark, tables_dir), first, last).unionByName(read_daily(spark, path, first, last))
+
+
 def merge_review(
     spark: SparkSession,
     tables_dir: str,
@@ -191,7 +206,7 @@ def merge_review(
 
 
 def _merged_report(spark: SparkSession, tables_dir: str, now: datetime, cfg: ReportConfig) -> ReportRun:
-    merged = merge_landing_into_daily(spark, tables_dir)
+    merged = refreshed_daily(spark, tables_dir, landing_of(spark, tables_dir), REBUILD_FIRST, REBUILD_LAST)
     return ReportRun(report_scan(merged, now, cfg), cfg)
 
 
@@ -218,16 +233,20 @@ def event_detail_from_landing(
     return event_detail(run.base, run.labels).orderBy(*detail_order())
 
 
-def event_listing_today(spark: SparkSession, tables_dir: str, now: datetime = LANDING_RUN) -> DataFrame:
-    """Today's events for review, test address left out, address hashed, sorted."""
+def event_listing_today(
+    spark: SparkSession, tables_dir: str, now: datetime = LANDING_RUN, exclude_email: str = TEST_ADDRESS
+) -> DataFrame:
+    """Today's events for review, ``exclude_email`` left out, address hashed, sorted."""
     events = daily_today(landing_of(spark, tables_dir), now)
-    return event_listing(events).orderBy("event", "timestamp")
+    return event_listing(events, exclude_email).orderBy("event", "timestamp")
 
 
-def event_listing_history(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+def event_listing_history(
+    spark: SparkSession, tables_dir: str, output: str | None = None, exclude_email: str = TEST_ADDRESS
+) -> DataFrame:
     """Listing of every stored event, written partitioned by ``event_date``, sorted."""
     path = output or new_work_dir(spark, "listing")
-    listing = event_listing(daily_of(spark, tables_dir), keep=("event_date",))
+    listing = event_listing(daily_of(spark, tables_dir), exclude_email, keep=("event_date",))
     listing.hint("rebalance", "event_date").write.mode("overwrite").partitionBy("event_date").parquet(path)
     back = spark.read.parquet(path)
     return back.select(*LISTING_COLUMNS, "event_date").orderBy("event", "timestamp")
@@ -429,7 +448,8 @@ def quarantined_requests(spark: SparkSession, tables_dir: str, output: str | Non
     """Append rejected requests to a quarantine table and return them."""
     path = output or new_work_dir(spark, "quarantine")
     keys = public_keys(spark, tables_dir)
-    write_quarantine(quarantine(verify_requests(requests_of(spark, tables_dir), keys)), path)
+    rejected = kept(quarantine(verify_requests(requests_of(spark, tables_dir), keys)), "rejected")
+    write_quarantine(rejected, path)
     return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
 
 
@@ -438,34 +458,49 @@ def ingest_requests(
     tables_dir: str,
     landing_path: str | None = None,
     quarantine_path: str | None = None,
+    names: SignatureHeaders = SignatureHeaders(),
 ) -> DataFrame:
     """Batch ingest: verify every request, then append accepted bodies to landing and
-    rejected requests to quarantine. Returns the landing rows this run appended.
+    rejected requests to quarantine. Returns the landing rows of the accepted requests.
 
-    Verdicts are computed once and kept (memory, spilling to disk) for both
-    writes; a failed landing write raises and fails the run.
+    Each signature is checked once; the verdicts are kept for all that
+    follows. A run repeated after a failure adds only what is missing. A
+    failed landing write raises and fails the run.
     """
-    work = None
-    if landing_path is None or quarantine_path is None:
-        work = new_work_dir(spark, "ingest")
-    landing_path = landing_path or f"{work}/landing"
-    quarantine_path = quarantine_path or f"{work}/quarantine"
-    keys = public_keys(spark, tables_dir)
-    verified = verify_requests(requests_of(spark, tables_dir), keys).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        verified.count()
-        batches = land_batches(verified)
-        write_landing(batches, landing_path)
-        write_quarantine(quarantine(verified), quarantine_path)
-    finally:
-        verified.unpersist()
-    landed_ids = batches.select("message_id")
-    return (
-        spark.read.schema(LANDING_SCHEMA)
-        .parquet(landing_path)
-        .join(landed_ids, "message_id", "left_semi")
-        .select(*LANDING_COLUMNS)
-    )
+    work = new_work_dir(spark, "ingest")
+    verified = kept(verify_requests(requests_of(spark, tables_dir), public_keys(spark, tables_dir), names), "verified")
+    store_requests(verified, landing_path or f"{work}/landing", quarantine_path or f"{work}/quarantine")
+    return land_batches(verified)
+
+
+def morning_run(
+    spark: SparkSession,
+    tables_dir: str,
+    now: datetime = MORNING_RUN,
+    first: date = REBUILD_FIRST,
+    names: SignatureHeaders = SignatureHeaders(),
+    cfg: ReportConfig = ReportConfig(),
+    landing_path: str | None = None,
+    daily_path: str | None = None,
+    quarantine_path: str | None = None,
+) -> DataFrame:
+    """The whole daily run: land captured requests, refresh the shards, report the campaigns.
+
+    Accepted requests are added to the landing table at ``landing_path``,
+    which is read together with ``mail_landing``. From both, the shards from
+    ``first`` to the day before ``now`` are rebuilt at ``daily_path``, and the
+    report reads them beside all other shards. Each path may also name the
+    table itself, if it is partitioned. A second run over the same requests
+    lands nothing, writes the same shards and gives the same report.
+    """
+    work = new_work_dir(spark, "morning")
+    landing_path = (landing_path or f"{work}/landing").rstrip("/")
+    ingest_requests(spark, tables_dir, landing_path, quarantine_path or f"{work}/quarantine", names)
+    landing = read_landing(spark, landing_path)
+    if landing_path != table(tables_dir, "mail_landing"):
+        landing = landing_of(spark, tables_dir).unionByName(landing)
+    daily = refreshed_daily(spark, tables_dir, landing, first, utc_day(now) - timedelta(days=1), daily_path)
+    return ReportRun(report_scan(daily, now, cfg), cfg).summary.orderBy(*summary_order())
 
 
 def request_verdicts_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:

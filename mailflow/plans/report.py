@@ -12,20 +12,22 @@ from mailflow.config import ReportConfig
 from mailflow.operators.campaigns import RUN_KEYS, campaign_delivery, with_window_end
 from mailflow.operators.engagement import (
     campaign_summary,
-    day_counts,
     engagement_base,
     engagement_pairs,
-    engagement_totals,
-    first_seen,
+    summary_state,
+    totals_from_state,
 )
+from mailflow.sources.workspace import kept
 
 
 @dataclass
 class ReportRun:
     """Intermediate results of one report run (or of many runs keyed by ``run_date``).
 
-    ``scan`` comes from ``report_scan``. Nothing runs and nothing is cached
-    until a report is read.
+    ``scan`` comes from ``report_scan``. What several parts of a report read
+    is computed once and kept in the shared folder: campaign rows, the state
+    behind the totals, and the reduced engagement pairs. The summary so reads
+    the daily table once, reports over single days or links twice.
     """
 
     scan: DataFrame
@@ -34,7 +36,7 @@ class ReportRun:
 
     @cached_property
     def campaigns(self) -> DataFrame:
-        return campaign_delivery(self.scan, self.cfg, self.keys)
+        return kept(campaign_delivery(self.scan, self.cfg, self.keys), "campaigns")
 
     @cached_property
     def labels(self) -> DataFrame:
@@ -43,13 +45,7 @@ class ReportRun:
 
     @cached_property
     def totals(self) -> DataFrame:
-        return engagement_totals(
-            self.campaigns,
-            day_counts(self.scan, self.keys),
-            first_seen(self.scan, self.keys),
-            self.cfg,
-            self.keys,
-        )
+        return totals_from_state(kept(summary_state(self.scan, self.keys), "summary-state"), self.cfg, self.keys)
 
     @cached_property
     def summary(self) -> DataFrame:
@@ -62,4 +58,4 @@ class ReportRun:
     @cached_property
     def base(self) -> DataFrame:
         """Pairs reduced by ``engagement_base``."""
-        return engagement_base(self.pairs, self.keys)
+        return kept(engagement_base(self.pairs, self.keys), "engagement")

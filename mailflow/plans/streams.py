@@ -18,6 +18,7 @@ from mailflow.sources.daily import read_daily
 from mailflow.sources.workspace import new_work_dir
 from mailflow.streaming.events import dedup_stream, parse_stream, refresh_days_stream as refresh_days
 from mailflow.streaming.ingest import ingest_stream
+from mailflow.streaming.monitor import monitor_deliveries, read_monitor
 from mailflow.streaming.reports import campaign_summary_stream as summary_stream
 from mailflow.streaming.reports import read_revisions
 from mailflow.streaming.sources import daily_stream, landing_stream, requests_stream
@@ -108,16 +109,23 @@ def summary_revisions_pass(
     return read_revisions(spark, f"{work}/revisions")
 
 
+def delivery_monitor_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
+    """Mails sent, delivered, deferred and refused per hour and recipient domain, from a stream of landing rows."""
+    work = work or new_work_dir(spark, "monitor-stream")
+    landing = landing_stream(spark, table(tables_dir, "mail_landing"))
+    monitor_deliveries(landing, f"{work}/figures", f"{work}/checkpoint").awaitTermination()
+    return read_monitor(spark, f"{work}/figures")
+
+
 def ingest_requests_stream(spark: SparkSession, tables_dir: str, work: str | None = None) -> DataFrame:
     """Streaming ingest of captured requests; returns the landing rows written."""
     work = work or new_work_dir(spark, "ingest-stream")
-    queries = ingest_stream(
+    query = ingest_stream(
         requests_stream(spark, table(tables_dir, "webhook_requests")),
         public_keys(spark, tables_dir),
         f"{work}/landing",
         f"{work}/quarantine",
         f"{work}/checkpoint",
     )
-    for q in queries:
-        q.awaitTermination()
+    query.awaitTermination()
     return spark.read.schema(LANDING_SCHEMA).parquet(f"{work}/landing")

@@ -36,6 +36,12 @@ def shard_range(daily: DataFrame, first: date | None, last: date | None) -> Data
     return daily
 
 
+def other_shards(daily: DataFrame, first: date, last: date) -> DataFrame:
+    """All rows but those of shards ``first`` to ``last``."""
+    outside = (F.col("event_date") < F.lit(first)) | (F.col("event_date") > F.lit(last)) | F.col("event_date").isNull()
+    return daily.where(outside).select(*DAILY_COLUMNS)
+
+
 def _by_shard(rows: DataFrame) -> DataFrame:
     """Group rows by shard before a partitioned write, so each shard gets few files.
 

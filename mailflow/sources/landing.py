@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mailflow.functions.time import utc_midnight
 from mailflow.schemas import LANDING_COLUMNS, LANDING_SCHEMA
+from mailflow.sources.workspace import append_new
 
 
 def read_landing(spark: SparkSession, path: str) -> DataFrame:
@@ -20,8 +21,8 @@ def with_partition_time(landing: DataFrame) -> DataFrame:
 
 
 def write_landing(batches: DataFrame, path: str) -> None:
-    """Append landing rows, one folder per ingest day. A failed write raises."""
-    batches.select(*LANDING_COLUMNS).write.mode("append").partitionBy("ingest_date").parquet(path)
+    """Append the landing rows that are not there yet, one folder per ingest day. A failed write raises."""
+    append_new(batches.select(*LANDING_COLUMNS), path, "ingest_date", "message_id")
 
 
 def landing_scan(landing: DataFrame, days: list, include_buffered: bool = True) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from mailflow.functions.time import utc_date
 from mailflow.schemas import KEYS_SCHEMA, QUARANTINE_SCHEMA, REQUESTS_SCHEMA
+from mailflow.sources.workspace import append_new
 
 
 def read_requests_table(spark: SparkSession, path: str) -> DataFrame:
@@ -18,5 +20,6 @@ def read_keys(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_quarantine(rejected: DataFrame, path: str) -> None:
-    """Append rejected requests with their verdict, headers and body."""
-    rejected.select(*QUARANTINE_SCHEMA.fieldNames()).write.mode("append").parquet(path)
+    """Append the rejected requests that are not there yet, with their verdict, headers and body."""
+    rows = rejected.select(*QUARANTINE_SCHEMA.fieldNames(), utc_date("received_at").alias("received_date"))
+    append_new(rows, path, "received_date", "request_id")

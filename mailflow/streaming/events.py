@@ -6,7 +6,6 @@ from collections.abc import Callable
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailflow.config import RefreshConfig, utc_day
@@ -66,7 +65,7 @@ def refresh_days_stream(
     """Keep shards ``first``..today current as landing rows arrive.
 
     Each micro-batch finds the shards its rows can reach and rebuilds just
-    those from the landing table with the deadline rule (today's shard is
+    those from their own ingest days of the landing table with the deadline rule (today's shard is
     provisional: arrivals so far), replacing them whole. The table's files and
     the time are read anew for each micro-batch, so a stream may keep running. Rebuilds are
     deterministic, so a batch replayed after a restart writes the same shards.
@@ -78,9 +77,7 @@ def refresh_days_stream(
         days = sorted(r["event_date"] for r in touched_shards(batch, first, today, refresh).collect())
         if not days:
             return
-        shards = rebuild_days(landing_table(), days[0], days[-1], refresh, now).where(
-            F.col("event_date").isin(*days)
-        )
+        shards = rebuild_days(landing_table(), days[0], days[-1], refresh, now, days)
         replace_shards(spark, shards, daily_path, days)
 
     writer = landing_stream.writeStream.foreachBatch(rebuild).option("checkpointLocation", checkpoint)

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from mailflow.operators.shards import rebuild_days
-from mailflow.plans import jobs
+from mailflow.plans import jobs, report
 
 
 def formatted(df) -> str:
@@ -18,6 +18,13 @@ def formatted(df) -> str:
     return buf.getvalue()
 
 
+def whole_plan(monkeypatch, job, *args) -> str:
+    """The plan of a report and of all that it keeps on the way."""
+    plans, keep = [], report.kept
+    monkeypatch.setattr(report, "kept", lambda df, name: plans.append(formatted(df)) or keep(df, name))
+    return "\n".join([formatted(job(*args)), *plans])
+
+
 REPORTS = [
     jobs.campaign_summary_report,
     jobs.click_ranking_report,
@@ -28,16 +35,16 @@ REPORTS = [
 
 
 @pytest.mark.parametrize("job", REPORTS, ids=lambda j: j.__name__)
-def test_reports_prune_shards_and_avoid_slow_joins(spark, sf001, job):
-    text = formatted(job(spark, sf001))
+def test_reports_prune_shards_and_avoid_slow_joins(spark, sf001, monkeypatch, job):
+    text = whole_plan(monkeypatch, job, spark, sf001)
     assert "GreaterThanOrEqual(event_date," in text
     assert "LessThanOrEqual(event_date," in text
     for bad in ("BroadcastNestedLoopJoin", "CartesianProduct", "ArrowEvalPython", "BatchEvalPython"):
         assert bad not in text
 
 
-def test_report_scans_read_only_needed_columns(spark, sf001):
-    text = formatted(jobs.campaign_summary_report(spark, sf001))
+def test_report_scans_read_only_needed_columns(spark, sf001, monkeypatch):
+    text = whole_plan(monkeypatch, jobs.campaign_summary_report, spark, sf001)
     schemas = [line for line in text.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("useragent" not in s and "reason" not in s for s in schemas)
 

@@ -89,7 +89,7 @@ def test_ingest_stream_writes_each_request_once(spark, sf001, work):
     keys = public_keys(spark, sf001)
     a, b = halves(requests, "request_id")
     src = f"{work}/requests"
-    run_twice(a, b, src, lambda: ingest_stream(requests_stream(spark, src), keys, f"{work}/landing", f"{work}/quarantine", f"{work}/cp"))
+    run_twice(a, b, src, lambda: [ingest_stream(requests_stream(spark, src), keys, f"{work}/landing", f"{work}/quarantine", f"{work}/cp")])
     landed = spark.read.schema(LANDING_SCHEMA).parquet(f"{work}/landing")
     assert landed.groupBy("message_id").count().where("count > 1").count() == 0
     want = land_batches(verify_requests(requests, keys))
