@@ -1,11 +1,12 @@
 """Mix documents of several sources to target weights.
 
-Each source gets a target, a number of words. The mix is a schedule of slots that hold
-equally many words. Slot t lies at the van der Corput point of t, its binary digits in
-reverse order, and belongs to the source whose part of the cumulative targets holds that
-point; so every stretch of the schedule has about the same mix. A source's documents lie
-in shuffled order on a line of words that is cut into blocks, and its n-th slot takes the
-n-th block. A target beyond the source's size starts the line again.
+Each source gets a target, a number of words, and so a number of blocks of equally many words.
+The mix is a schedule of slots that take one block each. Slot t lies at the van der Corput
+point of t, its binary digits in reverse order, and belongs to the source whose part of the
+cumulative numbers of blocks holds that point; so every stretch of the schedule has about the
+same mix, and each source has as many slots as blocks. A source's documents lie in shuffled
+order on a line of words that is cut into blocks, and its n-th slot takes the n-th block. A
+target beyond the source's size starts the line again.
 
 Words are runs of characters other than the space and tab to carriage return. Sources are
 in the order of their code points, rows without a source are one more source at the end.
@@ -25,8 +26,8 @@ WEIGHTS = (5, 2, 1)
 #: The mix holds so many times the words of all documents, and no source more often than that.
 TOTAL_SHARE, MOST_REPEATS = 1.5, 2
 SLOT_WORDS = 64
-#: Rows whose order one task works out.
-RUN_ROWS = 1 << 16
+#: Slots and documents whose order one task works out.
+RUN_SLOTS, RUN_ROWS = 1 << 16, 1 << 12
 
 
 def word_count(text: Column) -> Column:
@@ -70,19 +71,19 @@ def running_total(rows: DataFrame, key: str, run: str, order: list[str], value:
     return rows.withColumn("within", within).join(runs, [key, run]).withColumn(name, F.col("of_earlier") + F.col("within")).drop("within", "of_earlier")
 
 
-def schedule(sources: DataFrame, slots: int) -> DataFrame:
-    """The slots, 2 ** n of them, with their source and their rank among its slots."""
-    bits = slots.bit_length() - 1
-    upto = F.sum("target").over(Window.orderBy("source_no"))
-    total = F.sum("target").over(Window.partitionBy())
-    point = lambda words: F.floor(F.try_divide(words, total) * slots)
-    parts = sources.select("source_no", point(upto - F.col("target")).alias("low"), point(upto).alias("high")).filter("low < high")
-    stretches = parts.withColumn("stretch", F.explode(F.sequence(F.floor(F.col("low") / RUN_ROWS), F.floor((F.col("high") - 1) / RUN_ROWS))))
-    low, high = F.greatest("low", F.col("stretch") * RUN_ROWS), F.least("high", (F.col("stretch") + 1) * RUN_ROWS)
-    points = stretches.repartition("source_no", "stretch").select("source_no", F.explode(F.sequence(low, high - 1)).alias("point"))
+def schedule(sources: DataFrame) -> DataFrame:
+    """A slot for each block of (source_no, blocks), and the slot's rank among those of its source."""
+    upto = F.sum("blocks").over(Window.orderBy("source_no"))
+    parts = sources.filter("blocks > 0").select("source_no", (upto - F.col("blocks")).alias("low"), upto.alias("high"))
+    total = parts.agg(F.max("high")).first()[0] or 0
+    bits = max(0, total - 1).bit_length()
+    stretches = parts.withColumn("stretch", F.explode(F.sequence(F.floor(F.col("low") / RUN_SLOTS), F.floor((F.col("high") - 1) / RUN_SLOTS))))
+    low, high = F.greatest("low", F.col("stretch") * RUN_SLOTS), F.least("high", (F.col("stretch") + 1) * RUN_SLOTS)
+    spread = stretches.repartition(1 + total // RUN_SLOTS, "source_no", "stretch")
+    points = spread.select("source_no", F.explode(F.sequence(low, high - 1)).alias("point"))
     digits = F.reverse(F.lpad(F.bin("point"), bits, "0"))
     taken = points.select("source_no", F.conv(digits, 2, 10).cast("bigint").alias("slot") if bits else F.lit(0).cast("bigint").alias("slot"))
-    taken = taken.withColumn("run", F.floor(F.col("slot") / RUN_ROWS))
+    taken = taken.withColumn("run", F.floor(F.col("slot") / RUN_SLOTS))
     return running_total(taken, "source_no", "run", ["slot"], F.lit(1), "block").drop("run")
 
 
@@ -93,11 +94,9 @@ def mixed_parts(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> tuple[Da
     of the document that begins at `start` on its source's line.
     """
     sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "mix-sizes")
-    total, rows = sizes.agg(F.coalesce(F.sum("size"), F.lit(0)), F.count("*")).first()
-    slots = 1 << max(0, int(total * TOTAL_SHARE / SLOT_WORDS)).bit_length()
-    block = int(total * TOTAL_SHARE // slots) + 1
-    runs = 1 + rows // RUN_ROWS * 4
-    sources = written(source_targets(sizes, weights), "mix-sources")
+    runs = 1 + sizes.count() // RUN_ROWS
+    blocks = F.ceil(F.round("target").cast("bigint") / SLOT_WORDS).alias("blocks")
+    sources = written(source_targets(sizes, weights).select("*", blocks), "mix-sources")
     placed = (
         sizes.join(sources, sizes["source"].eqNullSafe(sources["source"]))
         .select("doc_id", "size", "source_no", "source_size", "target", F.xxhash64("doc_id", F.lit("mix")).alias("shuffled"))
@@ -111,15 +110,16 @@ def mixed_parts(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> tuple[Da
         .withColumn("begin", begin)
         .withColumn("end", F.least(F.col("begin") + F.col("size"), F.round("target").cast("bigint")))
         .filter("begin < end")
-        .withColumn("block", F.explode(F.sequence(F.floor(F.col("begin") / block), F.floor((F.col("end") - 1) / block))))
-        .join(schedule(sources, slots), ["source_no", "block"])
+        .withColumn("block", F.explode(F.sequence(F.floor(F.col("begin") / SLOT_WORDS), F.floor((F.col("end") - 1) / SLOT_WORDS))))
+        .hint("merge")
+        .join(schedule(sources).hint("merge"), ["source_no", "block"])
         .select(
             "slot",
             "source_no",
             "start",
             "doc_id",
-            (F.greatest("begin", F.col("block") * block) - F.col("begin")).alias("first"),
-            (F.least("end", (F.col("block") + 1) * block) - F.col("begin")).alias("last"),
+            (F.greatest("begin", F.col("block") * SLOT_WORDS) - F.col("begin")).alias("first"),
+            (F.least("end", (F.col("block") + 1) * SLOT_WORDS) - F.col("begin")).alias("last"),
         )
     )
     return lines, parts

@@ -8,7 +8,8 @@ expression, so scoring is a projection: no Python, no shuffle.
 The statistics cover the whole text and depend on nothing else. A null or empty text
 scores as a text whose statistics are all 0. Every row gets a score; repeated rows
 get equal ones. Labels of one document that disagree are averaged and rounded. Without
-labels of both kinds there is nothing to learn, and training raises a ValueError.
+labels of both kinds there is nothing to learn: every text then scores as the one kind
+there is, or 1 without any label.
 """
 
 from __future__ import annotations
@@ -111,7 +112,7 @@ def learn_rules(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -
     texts = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     sample = texts.select("label", *[c.alias(n) for n, c in statistics(F.col("text")).items()]).toPandas()
     if sample["label"].nunique() < 2:
-        raise ValueError("labels of both kinds are needed to learn rules")
+        return RuleEnsemble(-10.0 if len(sample) and not sample["label"].any() else 10.0, {})
     table = spark.createDataFrame(sample).coalesce(1).cache()
     try:
         inputs = VectorAssembler(inputCols=list(STATISTICS), outputCol="statistics").transform(table)

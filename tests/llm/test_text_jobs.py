@@ -76,6 +76,14 @@ def test_mix_meets_targets(docs):
     assert sorted(map(tuple, mixing.words_taken(docs).collect()), key=str) == sorted(map(tuple, rows), key=str)
 
 
+def test_small_sources_are_in_the_mix(spark):
+    rows = [(i, "word " * 400, "large") for i in range(30)] + [(100 + i, "three small words", f"small{i}") for i in range(12)]
+    mix = mixing.words_taken(spark.createDataFrame(rows, "doc_id int, text string, source string")).collect()
+    small = [r for r in mix if r.doc_id >= 100]
+    assert len(small) == 12 and all(r.taken == round(r.target) == 6 for r in small)
+    assert sum(r.taken for r in mix) == pytest.approx(sum({r.source_size: r.target for r in mix if r.doc_id < 100}.values()) + 72, abs=1)
+
+
 def test_fingerprints_estimate_likeness(spark):
     texts = [("", None), ("a b", "A  b"), (BASE, BASE + " end"), ("x " * 9 + "y", "z")]
     df = spark.createDataFrame(texts, "a string, b string")
@@ -117,8 +125,9 @@ def test_quality_rules_tell_shouting_apart(spark):
     kept = quality.good_documents(texts, labels)
     assert kept.columns == texts.columns
     assert {r.doc_id for r in kept.collect() if r.doc_id is not None} == set(range(0, 200, 2))
-    with pytest.raises(ValueError):
-        quality.learn_rules(texts, labels.filter("quality = 1"))
+    assert quality.good_documents(texts, labels.filter("quality = 1")).count() == len(rows)
+    assert quality.good_documents(texts, labels.filter("quality = 0")).count() == 0
+    assert quality.good_documents(texts.limit(0), labels.limit(0)).count() == 0
 
 
 def test_repeated_lines_stay_once(spark):

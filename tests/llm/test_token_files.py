@@ -8,7 +8,7 @@ import pytest
 
 from mailflow.llm import token_files
 
-TEXTS = [(5, "Hello world  again \n end "), (1, None), (3, ""), (3, " lead"), (None, "über naïve 你好 x"), (9, "a" * 3000 + " b")]
+TEXTS = [(5, "Hello world  again \n end "), (1, None), (3, ""), (3, " lead"), (None, "über naïve 你好 x"), (9, "a" * 3000 + " b"), (12, "a <|endoftext|> b<|endoftext|>c  <|endoftext|> ")]
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +28,7 @@ def test_files_hold_the_tokenizers_ids(spark, tokenizer_file):
     assert sorted([(r.doc_id, r.n_tokens, r.ids_crc32) for r in got], key=str) == sorted(want, key=str)
     in_order = sorted(got, key=lambda r: r.start)
     assert [r.start for r in in_order] == [sum(r.n_tokens for r in in_order[:i]) for i in range(len(got))]
-    assert [r.doc_id for r in in_order] == [None, 1, 3, 3, 5, 9]
+    assert [r.doc_id for r in in_order] == [None, 1, 3, 3, 5, 9, 12]
 
 
 def test_no_rows_no_files(spark, tokenizer_file):
