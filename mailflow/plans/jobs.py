@@ -450,7 +450,7 @@ def quarantined_requests(spark: SparkSession, tables_dir: str, output: str | Non
     keys = public_keys(spark, tables_dir)
     rejected = kept(quarantine(verify_requests(requests_of(spark, tables_dir), keys)), "rejected")
     write_quarantine(rejected, path)
-    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path)
+    return spark.read.schema(QUARANTINE_SCHEMA).parquet(path).select(*QUARANTINE_SCHEMA.fieldNames())
 
 
 def ingest_requests(
