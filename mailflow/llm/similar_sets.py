@@ -9,13 +9,15 @@ one node; the rest is a set similarity join that loses no link:
 2. Large sets go into inverted lists by single shingles. Small sets go into lists by pairs
    of shingles, which fewer unrelated sets share. The boundary is the size at which writing
    the pairs costs as much as scanning the longer lists. Sets just above it go into both.
-3. Each set is compared with the list leader that it meets most often. Most members of a
-   group of near copies are linked after that.
+3. Each list is led by the set that shares most entries with others: of an original and its
+   edited copies, the original. Each set is compared with the leader that it meets most
+   often. Most members of a group of near copies are linked after that.
 4. While lists hold many members that are still apart, each list gets another leader and
-   the comparison is repeated, until it links less than a hundredth of all nodes.
+   the comparison is repeated, until it links less than a twentieth of all nodes.
 5. Members of a list that are still apart are compared with each other. Sizes and a parity
    bitmap, from which a least number of differing shingles follows, rule out most pairs
-   within the join. The sets themselves decide about the rest.
+   within the join. Two small sets are paired only in the list of the first shingles that
+   they share, not in each of their common lists. The sets themselves decide about the rest.
 
 So the number of pairs written follows the links that are needed to connect a group, not
 the square of its size.
@@ -230,11 +232,12 @@ def list_keys(small: int) -> Column:
 
 
 def shared_lists(described: DataFrame, small: int) -> DataFrame:
-    """(key, node, leader) of all lists with at least two nodes."""
+    """(key, node) of all lists with at least two nodes."""
     keyed = described.filter("size > 3").withColumn("keys", list_keys(small))
-    leaders = keyed.select(F.explode("keys").alias("key"), "node").groupBy("key")
-    leaders = written(leaders.agg(F.min("node").alias("leader"), F.max("node").alias("last")).filter("leader < last"), "list-leaders")
-    table = bit_table(leaders.select(F.col("key").alias("id")))
+    shared = keyed.select(F.explode("keys").alias("key"), "node").groupBy("key")
+    shared = shared.agg(F.min("node").alias("first"), F.max("node").alias("last")).filter("first < last")
+    shared = written(shared.select("key"), "shared-keys")
+    table = bit_table(shared.select(F.col("key").alias("id")))
 
     @F.arrow_udf("array<bigint>")
     def in_lists(keys: pa.Array) -> pa.Array:
@@ -244,11 +247,21 @@ def shared_lists(described: DataFrame, small: int) -> DataFrame:
         return pa.ListArray.from_arrays(pa.array(upto), pa.array(values[kept]))
 
     entries = keyed.select(F.explode(in_lists("keys")).alias("key"), "node").distinct()
-    lists = written(entries.join(leaders.select("key", "leader"), "key"), "shingle-lists")
-    removed(leaders)
+    lists = written(entries.join(shared, "key"), "shingle-lists")
+    removed(shared)
     return lists
 
 
+def central_leaders(lists: DataFrame) -> DataFrame:
+    """(node, leader): the leader that a node meets in most lists; each list's most connected node leads it."""
+    sizes = lists.groupBy("key").agg(F.count("*").alias("n"))
+    weights = lists.join(sizes, "key").groupBy("node").agg(F.sum("n").alias("weight"))
+    leaders = lists.join(weights, "node").groupBy("key").agg(F.max(F.struct("weight", "node")).alias("first"))
+    met = lists.join(leaders.select("key", F.col("first.node").alias("leader")), "key")
+    met = met.filter("node <> leader").groupBy("node", "leader").count()
+    return met.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
+
+
 def _still_apart(lists: DataFrame, marks: DataFrame, joined: DataFrame) -> DataFrame:
     """Entries, with their marks, of the lists that hold nodes of different components."""
     placed = lists.select("key", "node").join(joined.withColumnRenamed("id", "node"), "node", "left")
@@ -276,10 +289,17 @@ def _led_pairs(entries: DataFrame, turn: int) -> DataFrame:
     return met.groupBy(F.col("own.node").alias("a")).agg(F.max("leader.node").alias("b"))
 
 
-def _all_pairs(entries: DataFrame) -> DataFrame:
-    """Pairs of one list that are in different components and may be similar."""
-    a, b = entries.alias("a"), entries.alias("b")
+def _all_pairs(entries: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Pairs of one list that are in different components and may be similar.
+
+    Both sets of a pair are read in the same order, so the first shingles that they share name
+    one list, in which the pair counts. Large sets have no prefix here and count in every list.
+    """
+    a, b = (entries.join(prefixes, "node", "left").alias(side) for side in "ab")
+    common = F.array_intersect("a.rare", "b.rare")
+    first = (F.col("a.key") == F.xxhash64(F.get(common, 0), F.get(common, 1))) | (F.col("a.key") == F.get(common, 0))
     near = (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & may_be_similar("a", "b")
+    near = near & F.coalesce(first, F.lit(True))
     return a.join(b, near).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
 
 
@@ -289,34 +309,32 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     counts = shingle_counts(docs)
     schema = "doc_id bigint, size bigint, node bigint, rare array<bigint>, " + ", ".join(f"{k} bigint" for k in BITS)
     described = written(docs.mapInArrow(_describe(frequency_classes(counts)), schema), "shingle-sets")
-    lists = shared_lists(described, small_size(counts))
+    small = small_size(counts)
+    lists = shared_lists(described, small)
     listed = lists.select("node").distinct()
     marks = described.select("node", "size", *BITS).join(listed, "node", "left_semi").distinct()
     marks = written(marks, "set-marks")
+    prefixes = described.filter(F.col("size") * 4 <= small * 5).select("node", "rare")
+    prefixes = written(prefixes.join(listed, "node", "left_semi").dropDuplicates(["node"]), "set-prefixes")
     named = written(described.select("doc_id", "size", "node"), "set-names")
     removed(described)
 
-    met = lists.filter("node <> leader").groupBy("node", "leader").count()
-    led = met.groupBy("node").agg(F.max_by("leader", F.struct("count", "leader")).alias("leader"))
-    led = led.alias("led").join(marks.alias("a"), F.col("led.node") == F.col("a.node")).join(marks.alias("b"), F.col("led.leader") == F.col("b.node"))
+    led = central_leaders(lists).alias("led").join(marks.alias("a"), F.col("led.node") == F.col("a.node")).join(marks.alias("b"), F.col("led.leader") == F.col("b.node"))
     led = led.filter(may_be_similar("a", "b")).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
     links = verified(written(led, "node-pairs"), named, docs)
-    joined, turn, useful = components(links), 0, True
-    while True:
-        entries = _still_apart(lists, marks, joined)
-        if not useful or not _many_pairs(entries):
-            break
+    entries, turn = _still_apart(lists, marks, components(links)), 0
+    while _many_pairs(entries):
         turn += 1
         more = verified(written(_led_pairs(entries, turn), "node-pairs"), named, docs)
-        removed(entries)
-        useful = 100 * more.count() > marks.count()
         links = links.unionByName(more)
-        joined = components(links)
+        if 20 * more.count() < marks.count():
+            break
+        removed(entries)
+        entries = _still_apart(lists, marks, components(links))
     removed(lists, marks)
-    more = verified(written(_all_pairs(entries), "node-pairs"), named, docs)
-    removed(entries)
-    if not more.isEmpty():
-        joined = components(links.unionByName(more))
+    more = verified(written(_all_pairs(entries, prefixes), "node-pairs"), named, docs)
+    removed(entries, prefixes)
+    joined = components(links.unionByName(more))
     named = named.join(joined.withColumnRenamed("id", "node"), "node", "left")
     named = named.withColumn("component", F.coalesce("component", "node"))
     names = named.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
