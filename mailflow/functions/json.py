@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import functools
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -111,9 +111,10 @@ def is_object(element: Column) -> Column:
     return F.coalesce(element.startswith("{"), F.lit(False))
 
 
-def event_fields(element: Column) -> Column:
-    """Struct of the payload keys' marked texts; NULL for a non-object element."""
-    return F.when(is_object(element), F.from_json(element, ELEMENT_SCHEMA))
+def event_fields(element: Column, more: Sequence[str] = ()) -> Column:
+    """Struct of the marked texts of the payload keys and ``more`` keys; NULL for a non-object element."""
+    schema = T.StructType([*ELEMENT_SCHEMA, *[T.StructField(k, T.StringType()) for k in more]])
+    return F.when(is_object(element), F.from_json(element, schema))
 
 
 def scalar_text(value: Column) -> Column:

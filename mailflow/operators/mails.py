@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailflow.functions.text import address
+from mailflow.functions.text import address, email_domain
 from mailflow.operators.campaigns import ID
 
 VERSION = "marketing_campaign_version"
@@ -101,6 +101,13 @@ def send_frequency_effect(daily: DataFrame) -> DataFrame:
     return counted.select("*", *[(F.col(c) / F.col("mails")).alias(rate) for rate, c in rates.items()])
 
 
+def compared_shares(k: Column, n: Column, j: Column, m: Column) -> Column:
+    """Two-proportion z score of k of n against j of m; NULL where it would divide by zero."""
+    share = F.try_divide(k + j, n + m)
+    spread = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1), n) + F.try_divide(F.lit(1), m)))
+    return F.round(F.try_divide(F.try_divide(k, n) - F.try_divide(j, m), spread), 6)
+
+
 def ab_test_results(daily: DataFrame) -> DataFrame:
     """Per campaign with several versions, and version: mails delivered, opened and clicked, and how they compare.
 
@@ -120,15 +127,56 @@ def ab_test_results(daily: DataFrame) -> DataFrame:
     compared = counted.select(
         "*", F.count(F.lit(1)).over(campaign).alias("versions"), (everyone - n).alias("m"), (all_clicks - clicks).alias("other_clicks")
     )
-    m = F.col("m")
-    rate = F.try_divide(clicks + F.col("other_clicks"), n + m)
-    spread = F.sqrt(rate * (1 - rate) * (F.try_divide(F.lit(1), n) + F.try_divide(F.lit(1), m)))
-    z = F.try_divide(F.try_divide(clicks, n) - F.try_divide(F.col("other_clicks"), m), spread)
     return compared.where(F.col("versions") >= 2).select(
         ID,
         VERSION,
         *kinds,
         F.try_divide("opened", "delivered").alias("open_rate"),
         F.try_divide("clicked", "delivered").alias("click_rate"),
-        F.round(z, 6).alias("click_z"),
+        compared_shares(clicks, n, F.col("other_clicks"), F.col("m")).alias("click_z"),
+    )
+
+
+def domain_refusals(daily: DataFrame, days_before: int = 28) -> DataFrame:
+    """Per day and recipient domain: mails delivered and refused, compared with the domain's days before.
+
+    Addresses without '@' form one group, whose domain is NULL. ``refusal_z`` is high where far
+    more mails are refused than usual. The window runs over a domain's daily counts, so it
+    holds one row per day however much mail the domain gets.
+    """
+    events = daily.where(F.col("event").isin("delivered", "bounce") & F.col("sg_event_id").isNotNull())
+    domain = F.lower(F.trim(email_domain("email"))).alias("email_domain")
+    once = events.select("event_date", domain, "event", "sg_event_id").distinct()
+    counted = once.groupBy("event_date", "email_domain").agg(
+        F.count_if(F.col("event") == "delivered").alias("delivered"), F.count_if(F.col("event") == "bounce").alias("refused")
+    )
+    before = Window.partitionBy("email_domain").orderBy(F.unix_date("event_date")).rangeBetween(-days_before, -1)
+    names = ("delivered", "refused")
+    rows = counted.select("*", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in names])
+    refused, refused_before = F.col("refused"), F.col("refused_before")
+    n, m = F.col("delivered") + refused, F.col("delivered_before") + refused_before
+    return rows.select(
+        "*",
+        F.try_divide(refused, n).alias("refused_share"),
+        F.try_divide(refused_before, m).alias("usual_share"),
+        compared_shares(refused, n, refused_before, m).alias("refusal_z"),
+    )
+
+
+def human_open_rates(events: DataFrame) -> DataFrame:
+    """Per campaign: delivered mails, those opened, and those that a person opened.
+
+    ``events`` have the text of ``sg_machine_open``, which is 'true' if a mail program loaded the
+    mail by itself. Mails without a campaign are one row.
+    """
+    opened = F.col("event") == "open"
+    by_machine = F.coalesce(F.col("sg_machine_open") == "true", F.lit(False))
+    kinds = {"delivered": F.col("event") == "delivered", "opened": opened, "opened_by_people": opened & ~by_machine}
+    mails = events.where(F.col("sg_message_id").isNotNull()).groupBy("sg_message_id")
+    mails = mails.agg(F.min(ID).alias(ID), *[F.coalesce(F.max(c), F.lit(False)).alias(name) for name, c in kinds.items()])
+    counted = mails.where("delivered").groupBy(ID).agg(*[F.count_if(name).alias(name) for name in kinds])
+    return counted.select(
+        "*",
+        (F.col("opened") / F.col("delivered")).alias("open_rate"),
+        (F.col("opened_by_people") / F.col("delivered")).alias("human_open_rate"),
     )

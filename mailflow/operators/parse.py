@@ -7,6 +7,8 @@ transformation: no shuffle, one JSON parse per element.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -36,14 +38,14 @@ def _checked(fields: Column) -> Column:
     return wrong.cast("boolean").isNull()
 
 
-def parse_elements(landing: DataFrame, strict: bool = False) -> DataFrame:
+def parse_elements(landing: DataFrame, strict: bool = False, more: Sequence[str] = ()) -> DataFrame:
     """One row per array element of each landing row, with ordering columns.
 
     Output: the 18 event columns, then ``message_id``, ``element_pos`` (0-based
     position in the array) and ``ingest_date`` of the landing row. Copies are
     kept. With ``strict`` the job fails on a non-integer timestamp or id, or
     an address without '@', whichever columns are read; otherwise those
-    values become NULL.
+    values become NULL. ``more`` names further payload keys to add as text.
     """
     elements = landing.select(
         F.posexplode(json_elements(body_text("data"))).alias("element_pos", "element"),
@@ -51,7 +53,7 @@ def parse_elements(landing: DataFrame, strict: bool = False) -> DataFrame:
         "publish_time",
         "ingest_date",
     )
-    parsed = elements.select(event_fields(F.col("element")).alias("f"), *ORDER_COLUMNS, "publish_time")
+    parsed = elements.select(event_fields(F.col("element"), more).alias("f"), *ORDER_COLUMNS, "publish_time")
     if strict:
         parsed = parsed.where(_checked(F.col("f")))
 
@@ -70,6 +72,7 @@ def parse_elements(landing: DataFrame, strict: bool = False) -> DataFrame:
         F.col("publish_time"),
         utc_midnight("ingest_date").alias("pt"),
         *ORDER_COLUMNS,
+        *[scalar_text(F.col("f")[k]).alias(k) for k in more],
     )
 
 

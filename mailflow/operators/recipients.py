@@ -91,6 +91,22 @@ def suppression_list(events: DataFrame) -> DataFrame:
     return people.where(F.size("reasons") > 0)
 
 
+def group_opt_outs(events: DataFrame) -> DataFrame:
+    """(address, group_id, opted_out_at) of the opt-outs from single mail groups that are in force.
+
+    ``events`` have the text of ``asm_group_id``. A person's latest choice for a group counts, in
+    whatever order events arrive; of two choices in one second, the opt-out.
+    """
+    out, back = "group_unsubscribe", "group_resubscribe"
+    choices = events.where(F.col("event").isin(out, back) & F.col("timestamp").isNotNull())
+    choices = choices.select(address("email").alias("address"), F.col("asm_group_id").alias("group_id"), "event", "timestamp")
+    choices = choices.where(F.col("address").isNotNull() & F.col("group_id").isNotNull())
+    at = lambda kind: F.when(F.col("event") == kind, F.col("timestamp"))
+    choices = choices.distinct().withColumn("back_at", F.max(at(back)).over(Window.partitionBy("address", "group_id")))
+    in_force = (F.col("event") == out) & (F.col("back_at").isNull() | (F.col("timestamp") >= F.col("back_at")))
+    return choices.where(in_force).groupBy("address", "group_id").agg(F.min("timestamp").alias("opted_out_at"))
+
+
 # ---------------------------------------------------------------- erasure
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailflow.functions.text import address
 from mailflow.operators import mails, recipients
-from mailflow.operators.parse import parse_events
+from mailflow.operators.parse import parse_elements, parse_events
 from mailflow.plans.jobs import daily_of, landing_of
 from mailflow.sources.daily import write_daily
 from mailflow.sources.workspace import kept, new_work_dir
@@ -28,6 +28,21 @@ def ab_test_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mails.ab_test_results(daily_of(spark, tables_dir))
 
 
+def domain_refusals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mails refused per day and recipient domain, compared with the four weeks before."""
+    return mails.domain_refusals(daily_of(spark, tables_dir))
+
+
+def human_open_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open rates per campaign with and without opens by mail programs, over landed events."""
+    return mails.human_open_rates(parse_elements(landing_of(spark, tables_dir), more=["sg_machine_open"]))
+
+
+def group_opt_outs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Who must get no more mail of which group, over landed events."""
+    return recipients.group_opt_outs(parse_elements(landing_of(spark, tables_dir), more=["asm_group_id"]))
+
+
 def recipient_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per recipient, to tell readers from those who ignore all mail."""
     return recipients.recipient_profiles(daily_of(spark, tables_dir))

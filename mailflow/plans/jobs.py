@@ -29,7 +29,7 @@ from mailflow.operators.checks import (
     payload_quality,
     redelivery_report,
 )
-from mailflow.operators.dedup import dedup_events
+from mailflow.operators.dedup import dedup_events, missing_events
 from mailflow.operators.engagement import (
     approx_kind_series,
     approx_reach,
@@ -176,6 +176,28 @@ def merge_landing_into_daily(
     return read_daily(spark, path)
 
 
+def recover_late_events(
+    spark: SparkSession,
+    tables_dir: str,
+    first: date = REBUILD_FIRST,
+    last: date = REBUILD_LAST,
+    output: str | None = None,
+) -> DataFrame:
+    """Merge landing into the daily table, then add the events that came too late for their shard.
+
+    Returns the rows added. With ``output`` naming an existing daily table, they are added there;
+    without it, to a copy in a fresh folder. Rows of other events stay, and as an id that any shard
+    holds is not added, a second run leaves the same table.
+    """
+    path = output or new_work_dir(spark, "daily")
+    if output is None:
+        write_daily(other_shards(daily_of(spark, tables_dir), first, last), path)
+    merged = merge_landing_into_daily(spark, tables_dir, first, last, output=path)
+    late = kept(missing_events(parse_elements(landing_of(spark, tables_dir)), merged, last), "late-events")
+    late.write.mode("append").partitionBy("event_date").parquet(path)
+    return late
+
+
 def refreshed_daily(
     spark: SparkSession, tables_dir: str, landing: DataFrame, first: date, last: date, path: str | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from mailflow.functions.json import PAYLOAD_KEYS
 from mailflow.operators.recipients import without_elements
 from mailflow.plans import audience, jobs
 from mailflow.schemas import DAILY_SCHEMA, LANDING_SCHEMA
+from mailflow.sources.daily import write_daily
 from tests.rows import assert_same_rows
 from tests.test_parse import python_parse
 
@@ -32,8 +33,13 @@ def stored(spark, sf001):
 
 @pytest.fixture(scope="module")
 def landed(spark, sf001):
-    names = [*PAYLOAD_KEYS, "publish_time", "pt"]
-    rows = [dict(zip(names, e)) for r in jobs.landing_of(spark, sf001).collect() for e in python_parse(r)]
+    keys = [*PAYLOAD_KEYS, "sg_machine_open", "asm_group_id"]
+    names = [*keys, "publish_time", "pt", "message_id", "element_pos"]
+    rows = [
+        dict(zip(names, (*e, r["message_id"], i)))
+        for r in jobs.landing_of(spark, sf001).collect()
+        for i, e in enumerate(python_parse(r, keys))
+    ]
     for r in rows:
         r["address"] = address_of(r["email"])
     return rows
@@ -121,6 +127,88 @@ def test_versions_are_compared_with_their_siblings(spark, sf001, stored):
     assert_same_rows(audience.ab_test_results(spark, sf001).collect(), want)
 
 
+def z_score(k, n, j, m):
+    if not n or not m or not 0 < k + j < n + m:
+        return None
+    r = (k + j) / (n + m)
+    return round((k / n - j / m) / math.sqrt(r * (1 - r) * (1 / n + 1 / m)), 6)
+
+
+def test_refusals_are_compared_with_the_domains_last_weeks(spark, sf001, stored):
+    ids = defaultdict(lambda: {"delivered": set(), "bounce": set()})
+    for r in stored:
+        if r["event"] in ("delivered", "bounce") and r["sg_event_id"] is not None:
+            parts = (r["email"] or "").split("@")
+            domain = parts[1].strip(" ").lower() if len(parts) > 1 else None
+            ids[r["event_date"], domain][r["event"]].add(r["sg_event_id"])
+    days = defaultdict(dict)
+    for (day, domain), found in ids.items():
+        days[domain][day] = (len(found["delivered"]), len(found["bounce"]))
+    want = []
+    for domain, counts in days.items():
+        for day, (got, refused) in counts.items():
+            before = [counts.get(day - dt.timedelta(days=i), (0, 0)) for i in range(1, 29)]
+            d, b = (sum(c) for c in zip(*before))
+            usual = b / (d + b) if d + b else None
+            want.append((day, domain, got, refused, d, b, refused / (got + refused), usual, z_score(refused, got + refused, b, d + b)))
+    assert_same_rows(audience.domain_refusals(spark, sf001).collect(), want)
+
+
+def test_opens_by_mail_programs_are_left_out(spark, sf001, landed):
+    campaigns = defaultdict(lambda: [0, 0, 0])
+    for events in grouped(landed, "sg_message_id").values():
+        opens = [e for e in events if e["event"] == "open"]
+        if any(e["event"] == "delivered" for e in events):
+            counts = campaigns[min((e[CAMPAIGN] for e in events if e[CAMPAIGN] is not None), default=None)]
+            for i, found in enumerate((True, bool(opens), any(e["sg_machine_open"] != "true" for e in opens))):
+                counts[i] += found
+    want = [(c, n, o, p, o / n, p / n) for c, (n, o, p) in campaigns.items()]
+    assert any(o > p for _, _, o, p, *_ in want)
+    assert_same_rows(audience.human_open_rates(spark, sf001).collect(), want)
+
+
+def test_latest_choice_for_a_mail_group_counts(spark, sf001, landed):
+    want = []
+    for (who, group, _), events in grouped([r | {"one": 1} for r in landed], "address", "asm_group_id", "one").items():
+        times = lambda kind: [e["timestamp"] for e in events if e["event"] == kind and e["timestamp"]]
+        back = max(times("group_resubscribe"), default=dt.datetime.min)
+        out = [t for t in times("group_unsubscribe") if t >= back]
+        if out:
+            want.append((who, group, min(out)))
+    assert want
+    assert_same_rows(audience.group_opt_outs(spark, sf001).collect(), want)
+
+
+def test_opting_out_again_and_in_the_same_second(spark):
+    # Made-up choices: (address, group, kind, second).
+    from mailflow.operators.recipients import group_opt_outs
+
+    out, back, at = "group_unsubscribe", "group_resubscribe", dt.datetime(2026, 12, 1)
+    rows = [(" A@x", "1", out, 1), ("a@x", "1", back, 5), ("a@X ", "1", out, 5), ("a@x", "1", out, 9), ("a@x", "2", out, 1), ("a@x", "2", back, 2), (" ", "1", out, 1), ("b@x", None, out, 1)]
+    rows = [(e, g, k, at + dt.timedelta(seconds=s)) for e, g, k, s in rows]
+    found = group_opt_outs(spark.createDataFrame(rows, "email string, asm_group_id string, event string, timestamp timestamp")).collect()
+    assert [tuple(r) for r in found] == [("a@x", "1", at + dt.timedelta(seconds=5))]
+
+
+def test_late_events_are_added_once(spark, sf001, work, landed):
+    path, last = f"{work}/daily", jobs.REBUILD_LAST
+    write_daily(jobs.daily_of(spark, sf001), path)
+    merged = jobs.merge_landing_into_daily(spark, sf001, output=path)
+    before = merged.collect()
+    held = {r.sg_event_id for r in before}
+    first = {}
+    for e in sorted(landed, key=lambda e: (e["publish_time"], e["message_id"], e["element_pos"])):
+        if e["sg_event_id"] is not None and e["timestamp"] and e["timestamp"].date() <= last:
+            first.setdefault(e["sg_event_id"], e)
+    want = [(*[e[c] for c in DAILY_SCHEMA.fieldNames()[:-1]], e["timestamp"].date()) for i, e in first.items() if i not in held]
+    assert want
+    assert_same_rows(jobs.recover_late_events(spark, sf001, output=path).collect(), want)
+    table = spark.read.schema(DAILY_SCHEMA).parquet(path)
+    assert_same_rows(table.collect(), [*map(tuple, before), *want])
+    jobs.recover_late_events(spark, sf001, output=path)
+    assert_same_rows(spark.read.schema(DAILY_SCHEMA).parquet(path).collect(), [*map(tuple, before), *want])
+
+
 def test_profiles(spark, sf001, stored):
     want = []
     for (who,), events in grouped(stored, "address").items():

@@ -36,7 +36,7 @@ def _integer(v):
     return None
 
 
-def python_parse(row):
+def python_parse(row, keys=PAYLOAD_KEYS):
     """Event rows of one landing row, read with the standard json module."""
     if row["data"] is None:
         return []
@@ -54,7 +54,7 @@ def python_parse(row):
     for el in elements:
         obj = el if isinstance(el, dict) else {}
         values = []
-        for k in PAYLOAD_KEYS:
+        for k in keys:
             v = obj.get(k)
             if k in INTEGER_KEYS:
                 n = _integer(v)
