@@ -1,6 +1,7 @@
 """Text jobs on small tables with null, empty, repeated and oddly named rows."""
 
 import hashlib
+import random
 import re
 from collections import Counter
 
@@ -145,6 +146,35 @@ def test_lines_with_an_edited_word_stay_once(spark):
     assert {r.doc_id: r.n_removed for r in found} == {0: 0, 1: 1, 2: 1, 3: 1, 4: 0}
 
 
+def test_few_unrelated_lines_are_compared(spark, monkeypatch):
+    """Lines that share only a common phrase are told apart before their texts are fetched."""
+    names, compared = random.Random(4), []
+    word = lambda: "".join(names.choices("abcdefghij", k=6))
+    phrase = "for more about this subject see the page of our"
+    texts = [" ".join([*(word() for _ in range(12)), phrase, *(word() for _ in range(12))]) for _ in range(60)]
+    copies = [text.replace("subject", "matter") for text in texts[:5]]
+    original = fuzzy_lines.edited_lines
+    monkeypatch.setattr(fuzzy_lines, "edited_lines", lambda pairs, *rest: compared.append(pairs.count()) or original(pairs, *rest))
+    found = fuzzy_lines.without_repeated_lines(spark.createDataFrame(list(enumerate(texts + copies)), "doc_id int, text string")).collect()
+    assert {r.doc_id for r in found if r.n_removed} == set(range(60, 65))
+    assert sum(compared) < 65 * 64 / 2 / 10
+
+
+def test_edits_equal_a_plain_table_of_distances():
+    def plain(a, b):
+        row = list(range(len(b) + 1))
+        for i, x in enumerate(a, 1):
+            last, row[0] = row[0], i
+            for j, y in enumerate(b, 1):
+                last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+        return row[-1]
+
+    draw = random.Random(1)
+    for _ in range(500):
+        a, b = ("".join(draw.choices("abé ", k=draw.randrange(30))) for _ in range(2))
+        assert fuzzy_lines.edits(a, b) == plain(a, b)
+
+
 def test_a_fifth_of_a_line_may_differ(spark):
     allowed = spark.range(1, 200).select("id", fuzzy_lines.allowed_edits(F.col("id")).alias("edits")).collect()
     assert all(r.edits == r.id // 5 for r in allowed)
