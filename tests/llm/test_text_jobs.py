@@ -146,13 +146,15 @@ def test_lines_with_an_edited_word_stay_once(spark):
     assert {r.doc_id: r.n_removed for r in found} == {0: 0, 1: 1, 2: 1, 3: 1, 4: 0}
 
 
-def test_few_unrelated_lines_are_compared(spark, monkeypatch):
+@pytest.mark.parametrize("pairs_per_line", [fuzzy_lines.PAIRS_PER_LINE, 0])
+def test_few_unrelated_lines_are_compared(spark, monkeypatch, pairs_per_line):
     """Lines that share only a common phrase are told apart before their texts are fetched."""
     names, compared = random.Random(4), []
     word = lambda: "".join(names.choices("abcdefghij", k=6))
     phrase = "for more about this subject see the page of our"
     texts = [" ".join([*(word() for _ in range(12)), phrase, *(word() for _ in range(12))]) for _ in range(60)]
     copies = [text.replace("subject", "matter") for text in texts[:5]]
+    monkeypatch.setattr(fuzzy_lines, "PAIRS_PER_LINE", pairs_per_line)
     original = fuzzy_lines.edited_lines
     monkeypatch.setattr(fuzzy_lines, "edited_lines", lambda pairs, *rest: compared.append(pairs.count()) or original(pairs, *rest))
     found = fuzzy_lines.without_repeated_lines(spark.createDataFrame(list(enumerate(texts + copies)), "doc_id int, text string")).collect()
