@@ -5,6 +5,7 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -162,6 +163,20 @@ def test_few_unrelated_lines_are_compared(spark, monkeypatch, pairs_per_line):
     assert sum(compared) < 65 * 64 / 2 / 10
 
 
+def test_edits_of_long_unrelated_lines_are_not_counted(monkeypatch):
+    """Lines of the same common words in another order share hardly any runs of three."""
+    draw, counted = random.Random(5), []
+    vocabulary = ["".join(draw.choices("abcdefghij", k=draw.randrange(2, 9))) for _ in range(60)]
+    lines = [" ".join(draw.choices(vocabulary, k=400)) for _ in range(8)]
+    edited = lines[0].replace(f" {vocabulary[0]} ", " other ")
+    pairs = [(lines[0], edited), *((a, b) for b in lines for a in lines if a < b)]
+    batch = pa.RecordBatch.from_pydict({"a": list(range(len(pairs))), "b": [-1] * len(pairs), "words_a": [a for a, _ in pairs], "words_b": [b for _, b in pairs]})
+    original = fuzzy_lines.edits
+    monkeypatch.setattr(fuzzy_lines, "edits", lambda a, b: counted.append((a, b)) or original(a, b))
+    assert [found.column("a").to_pylist() for found in fuzzy_lines._similar(iter([batch]))] == [[0]]
+    assert counted == pairs[:1]
+
+
 def test_edits_equal_a_plain_table_of_distances():
     def plain(a, b):
         row = list(range(len(b) + 1))
